@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kontora.functions.keys import code_length, year_start
@@ -15,15 +15,15 @@ def project_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return df.select(*[F.col(f"`{c}`") for c in cols])
 
 
-def legacy_aliases(df: DataFrame, aliases: Sequence[tuple[str, object]]) -> DataFrame:
+def legacy_aliases(df: DataFrame, aliases: Sequence[tuple[str, str | Callable[[], Column]]]) -> DataFrame:
     """Keep every column and append copies under older names, in order.
 
-    Each alias maps to a source column name or to a Column expression
-    (for constants such as a retired flag fixed at 0).
+    Each alias maps to a source column name, or to a function returning a
+    Column (for derived values such as a retired flag fixed at 0).
     """
     extra = []
     for name, source in aliases:
-        expr = F.col(f"`{source}`") if isinstance(source, str) else source
+        expr = F.col(f"`{source}`") if isinstance(source, str) else source()
         extra.append(expr.alias(name))
     return df.select("*", *extra)
 
