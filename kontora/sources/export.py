@@ -69,6 +69,13 @@ def export_to_planning(
     """Materialize, write the CSV file and publish the payload under ``target``."""
     run = uuid.uuid4().hex[:12]
     rows = materialize(df, f"{target}/rows/{run}")
+    return publish_rows(spark, rows, target, run, chunk_size, lower_header)
+
+
+def publish_rows(spark: SparkSession, rows: DataFrame, target: str, run: str | None = None,
+                 chunk_size: int = DEFAULT_CHUNK_SIZE, lower_header: bool = True) -> ExportResult:
+    """Write stored ``rows`` as the CSV file ``<target>/csv/<run>`` and publish them to ``<target>/published``."""
+    run = run or uuid.uuid4().hex[:12]
     lines = rows.select(csv_line(rows).alias("line"))
     payload = ordered_payload(spark, lines, header_line(rows.columns, lower_header))
     csv_path = write_csv_payload(payload, f"{target}/csv/{run}")
