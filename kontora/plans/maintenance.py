@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kontora.operators.aggregates import money_sum
-from kontora.operators.dedupe import distinct_postings
+from kontora.operators.dedupe import distinct_postings, distinct_rows
 from kontora.operators.history import replay_yearly_snapshots
 from kontora.operators.relational import filter_posted
 from kontora.plans.dimensions import yearly_snapshot
@@ -81,8 +81,12 @@ def key_is_unique_and_present(df: DataFrame, key: str) -> bool:
 
 
 def stage_postings_table(postings: DataFrame, staged_root: str) -> tuple[str, bool]:
-    """Write the deduplicated postings as a new version; publish it if its key tests pass."""
-    return materialize_table(distinct_postings(postings), staged_root,
+    """Write the postings with exact repeats collapsed as a new version; publish it if its key tests pass.
+
+    Repeats collapse on the whole row, not on ``posting_id``, so two
+    different rows under one id survive and fail the uniqueness test.
+    """
+    return materialize_table(distinct_rows(postings), staged_root,
                              checks=lambda stored: key_is_unique_and_present(stored, "posting_id"))
 
 
