@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MONEY_SUM = "decimal(28,2)"
@@ -25,11 +25,15 @@ def group_by_sum(df: DataFrame, keys: Sequence[Column | str], measure: str, alia
     return df.groupBy(*keys).agg(money_sum(measure).alias(alias))
 
 
-def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """The first row per key under ``order`` (e.g. latest time, then greatest id).
+def latest_per_key(df: DataFrame, keys: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """The row with the greatest ``by`` values (compared in order) per key.
 
-    One shuffle on the key and a sort within each key; rows are never
-    collected per key, so a key with many rows only lengthens a sorted run.
+    An aggregate, not a window: ``max_by`` is combined partially in every
+    map task, so a key holding a large share of the rows is reduced to one
+    row per task before the shuffle, and no task ever holds a whole key.
+    Columns keep their order.
     """
-    w = Window.partitionBy(*[F.col(f"`{k}`") for k in keys]).orderBy(*order)
-    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+    others = [c for c in df.columns if c not in keys]
+    best = df.groupBy(*[F.col(f"`{k}`") for k in keys]).agg(
+        F.max_by(F.struct(*[F.col(f"`{c}`") for c in others]), F.struct(*[F.col(f"`{c}`") for c in by])).alias("_best"))
+    return best.select(*[F.col(f"`{c}`") if c in keys else F.col(f"_best.`{c}`").alias(c) for c in df.columns])

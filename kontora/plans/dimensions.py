@@ -225,7 +225,7 @@ def unused_state_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def build_current_cost_centres(dim: DataFrame) -> DataFrame:
-    latest = latest_per_key(dim, ["kostnadssted"], [F.col("ar").desc(), F.col("pk_dim_kostnadssteder").desc()])
+    latest = latest_per_key(dim, ["kostnadssted"], ["ar", "pk_dim_kostnadssteder"])
     return latest.select("kostnadssted", "pk_dim_kostnadssteder", "ar", "kostnadssted_beskrivelse",
                          "er_aktiv", "er_siste_gyldige")
 
@@ -237,7 +237,7 @@ def current_cost_centres(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def yearly_snapshot(dim: DataFrame, code: str, pk: str) -> DataFrame:
     """One row per (code, year): the row with the greatest key; NULL codes ignored."""
-    return latest_per_key(dim.where(F.col(code).isNotNull()), [code, "ar"], [F.col(pk).desc()])
+    return latest_per_key(dim.where(F.col(code).isNotNull()), [code, "ar"], [pk])
 
 
 def build_description_changes(dim: DataFrame) -> DataFrame:

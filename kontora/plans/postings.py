@@ -165,7 +165,7 @@ def build_cost_centre_rollup(postings: DataFrame, cost_centres: DataFrame) -> Da
     p = posted(postings, ["kostnadssted", "regnskapsdato", "netto_nok"])
     per_cc = p.groupBy(F.year("regnskapsdato").alias("ar"), "kostnadssted").agg(
         F.count(F.lit(1)).alias("_n"), money_sum("netto_nok").alias("_sum"))
-    members = latest_per_key(cost_centres, ["kostnadssted", "ar"], [F.col("pk_dim_kostnadssteder").desc()])
+    members = latest_per_key(cost_centres, ["kostnadssted", "ar"], ["pk_dim_kostnadssteder"])
     levels = F.array(*[F.struct(F.lit(name).alias("level"), F.col(col).alias("code")) for name, col in COST_CENTRE_LEVELS])
     fanned = (per_cc.join(members.select("kostnadssted", "ar", levels.alias("_levels")), ["kostnadssted", "ar"])
               .select("ar", "_n", "_sum", F.explode("_levels").alias("_l")))

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kontora.functions.text import is_failing_status
-from kontora.session import scratch_path
+from kontora.session import checkpoint_root, scratch_path
 from kontora.sources.export import materialize
 from kontora.sources.tables import JOB_RESPONSES, PLAN_LINES, POSTINGS, STATE_ACCOUNTS, TEST_RESULTS, read_table
 
@@ -169,15 +169,33 @@ def test_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return build_test_report(read_table(spark, tables_dir, TEST_RESULTS))
 
 
-def build_flaky_checks(results: DataFrame, min_flips: int = 2) -> DataFrame:
-    """Checks whose passing state changes at least ``min_flips`` times in run order."""
-    w = Window.partitionBy(*GROUP).orderBy("run_at", "result_id")
-    state = results.select(*GROUP, is_failing_status(F.col("status")).alias("failing"),
-                           F.lag(is_failing_status(F.col("status"))).over(w).alias("prev"))
-    per = state.groupBy(*GROUP).agg(
-        F.count(F.lit(1)).alias("runs"),
-        F.count_if(F.col("prev").isNotNull() & (F.col("prev") != F.col("failing"))).alias("flips"),
-    )
+def build_flaky_checks(results: DataFrame, min_flips: int = 2, partitions: int | None = None) -> DataFrame:
+    """Checks whose passing state changes at least ``min_flips`` times in run order.
+
+    A check's history can be any share of the table, so it is never put in
+    one task: results are range-partitioned in run order and checkpointed
+    (pinning slice ids), flips are counted within each slice, and pairs that
+    straddle two slices are added from one summary row per (check, slice).
+    """
+    spark = results.sparkSession
+    checkpoint_root(spark)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    state = results.select(*GROUP, "run_at", "result_id", is_failing_status(F.col("status")).alias("failing"))
+    ranged = (state.repartitionByRange(max(1, n), *GROUP, "run_at", "result_id")
+              .withColumn("_part", F.spark_partition_id()).checkpoint(eager=True))
+    w = Window.partitionBy("_part", *GROUP).orderBy("run_at", "result_id")
+    local = ranged.select(*GROUP, "_part", "failing", F.lag("failing").over(w).alias("_prev"),
+                          F.row_number().over(w).alias("_i"))
+    per_slice = local.groupBy(*GROUP, "_part").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.count_if(F.col("_prev").isNotNull() & (F.col("_prev") != F.col("failing"))).alias("_flips"),
+        F.min_by("failing", "_i").alias("_first"),
+        F.max_by("failing", "_i").alias("_last"))
+    # One row per slice a check spans: bounded by the partition count.
+    across = per_slice.withColumn("_before", F.lag("_last").over(Window.partitionBy(*GROUP).orderBy("_part")))
+    straddle = F.when(F.col("_before").isNotNull() & (F.col("_before") != F.col("_first")), 1).otherwise(0)
+    per = across.groupBy(*GROUP).agg(F.sum("_n").cast("long").alias("runs"),
+                                     (F.sum("_flips") + F.sum(straddle)).cast("long").alias("flips"))
     return per.where(F.col("flips") >= min_flips)
 
 

@@ -62,8 +62,7 @@ def job_status_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
 def final_responses(responses: DataFrame) -> DataFrame:
     """The final, parsed response of every job."""
     cols = ["response_id", "job_id", "job_name", "job_kind", "polled_at", "body"]
-    last = latest_per_key(responses.select(*cols), ["job_id"],
-                          [F.col("polled_at").desc(), F.col("response_id").desc()])
+    last = latest_per_key(responses.select(*cols), ["job_id"], ["polled_at", "response_id"])
     return with_parsed_status(last)
 
 

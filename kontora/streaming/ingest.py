@@ -78,7 +78,7 @@ def start_budget_consumption(spark: SparkSession, deliveries: str, postings_sche
 def latest_actuals(spark: SparkSession, changes: str, schema: StructType) -> DataFrame:
     """The latest running total per cost centre recorded by the stream."""
     recorded = read_batches(spark, changes, schema)
-    return latest_per_key(recorded, ["kostnadssted"], [F.col(BATCH_COLUMN).desc()]).drop(BATCH_COLUMN)
+    return latest_per_key(recorded, ["kostnadssted"], [BATCH_COLUMN]).drop(BATCH_COLUMN)
 
 
 def build_consumption(budget: DataFrame, actuals: DataFrame) -> DataFrame:

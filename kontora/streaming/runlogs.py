@@ -52,8 +52,7 @@ OUTCOME_CHANGE_SCHEMA = StructType([
 
 def current_job_outcomes(spark: SparkSession, target: str) -> DataFrame:
     recorded = read_batches(spark, f"{target}/changes", OUTCOME_CHANGE_SCHEMA)
-    order = [F.col("polled_at").desc(), F.col("response_id").desc(), F.col(BATCH_COLUMN).desc()]
-    return latest_per_key(recorded, ["job_id"], order).select(*OUTCOME_COLUMNS)
+    return latest_per_key(recorded, ["job_id"], ["polled_at", "response_id", BATCH_COLUMN]).select(*OUTCOME_COLUMNS)
 
 
 def start_test_alerts_stream(spark: SparkSession, deliveries: str, results_schema: StructType, outbox: str,

@@ -47,3 +47,23 @@ def test_heavy_cost_centres_bounds(spark, sf_mid):
             assert cc in got and abs(got[cc] - c) <= 0.001 * n
         if c < 0.009 * n:
             assert cc not in got
+
+
+def test_flaky_checks_count_flips_across_slices(spark):
+    import datetime as dt
+
+    from kontora.plans.quality import build_flaky_checks
+
+    # Results made up for the test: one check with many runs, cut into many slices.
+    statuses = ["pass", "FAIL", " error ", "pass", "warn", "fail", "pass", "pass", "fail", "pass"] * 7
+    rows = [(i, dt.datetime(2025, 1, 1) + dt.timedelta(hours=i), "t", "c", None, s, None, None)
+            for i, s in enumerate(statuses)]
+    rows += [(1000 + i, dt.datetime(2025, 1, 1) + dt.timedelta(hours=i), "t", "steady", "col", "pass", 0, None)
+             for i in range(20)]
+    df = spark.createDataFrame(rows, "result_id bigint, run_at timestamp_ntz, table_name string, check_name string, "
+                                     "column_name string, status string, failures bigint, alert_sent_at timestamp_ntz")
+    failing = [s.strip().lower() in ("fail", "error") for s in statuses]
+    expected = sum(a != b for a, b in zip(failing, failing[1:]))
+    for parts in (1, 3, 16):
+        got = {(r["check_name"]): (r["runs"], r["flips"]) for r in build_flaky_checks(df, partitions=parts).collect()}
+        assert got == {"c": (len(statuses), expected)}
