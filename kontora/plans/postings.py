@@ -350,3 +350,63 @@ def build_account_string_usage(usage: DataFrame, postings: DataFrame, state_acco
 def account_string_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return build_account_string_usage(read_table(spark, tables_dir, ACCOUNT_STRINGS), _postings(spark, tables_dir),
                                       read_table(spark, tables_dir, STATE_ACCOUNTS))
+
+
+# -- Account-string quality ------------------------------------------------
+
+# Each posting segment and the dimension table and column holding its members.
+SEGMENT_DIMENSIONS = (
+    ("artskonto", "dim_artskonti", "kode"),
+    ("kostnadssted", "dim_kostnadssteder", "kostnadssted"),
+    ("produkt", "dim_produkter", "kode"),
+    ("oppgave", "dim_oppgaver", "kode"),
+    ("felles", "dim_felles", "felles"),
+)
+
+
+def build_unknown_segment_codes(postings: DataFrame, dimensions: dict[str, DataFrame]) -> DataFrame:
+    """Segment codes of postings that are not members of their dimension in the posting's year.
+
+    Postings are distinct rows; a NULL code is never a member. Codes are
+    counted per (segment, year, code) before the membership check, so the
+    anti join sees one row per code and year, not one per posting.
+    """
+    p = distinct_postings(postings, ["regnskapsdato", "netto_nok", *[s for s, _, _ in SEGMENT_DIMENSIONS]])
+    codes = F.array(*[F.struct(F.lit(s).alias("segment"), F.col(s).alias("code")) for s, _, _ in SEGMENT_DIMENSIONS])
+    per_code = (p.select(F.year("regnskapsdato").cast("int").alias("ar"), "netto_nok", F.explode(codes).alias("_s"))
+                .groupBy(F.col("_s.segment").alias("segment"), "ar", F.col("_s.code").alias("code"))
+                .agg(F.count(F.lit(1)).alias("postings"), money_sum("netto_nok").alias("total_nok")))
+    members = None
+    for segment, table, column in SEGMENT_DIMENSIONS:
+        m = dimensions[table].select(F.lit(segment).alias("_seg"), F.col("ar").alias("_ar"), F.col(column).alias("_code"))
+        members = m if members is None else members.unionByName(m)
+    members = members.where(F.col("_code").isNotNull()).distinct()
+    cond = (F.col("segment") == F.col("_seg")) & (F.col("ar") == F.col("_ar")) & (F.col("code") == F.col("_code"))
+    return per_code.join(members, cond, "left_anti")
+
+
+def unknown_segment_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    dims = {table: read_table(spark, tables_dir, table) for _, table, _ in SEGMENT_DIMENSIONS}
+    return build_unknown_segment_codes(_postings(spark, tables_dir), dims)
+
+
+def build_voucher_line_gaps(postings: DataFrame) -> DataFrame:
+    """Vouchers whose line numbers do not run 1..n, each exactly once.
+
+    Per voucher over distinct postings: the number of distinct line numbers,
+    the first and last, and how many postings repeat a line number already
+    used. Counted per (voucher, line) first, then per voucher, both partially
+    aggregated before their shuffle.
+    """
+    p = distinct_postings(postings, ["bilag_id", "bilagslinje"])
+    per_line = p.groupBy("bilag_id", "bilagslinje").agg(F.count(F.lit(1)).alias("_n"))
+    per_voucher = per_line.groupBy("bilag_id").agg(
+        F.count("bilagslinje").alias("lines"), F.min("bilagslinje").alias("first_line"),
+        F.max("bilagslinje").alias("last_line"), (F.sum("_n") - F.count(F.lit(1))).cast("long").alias("repeated_lines"))
+    gap = ((F.col("first_line") != 1) | (F.col("last_line") != F.col("lines")) | (F.col("repeated_lines") > 0)
+           | F.col("first_line").isNull())
+    return per_voucher.where(gap)
+
+
+def voucher_line_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return build_voucher_line_gaps(_postings(spark, tables_dir))
