@@ -14,7 +14,7 @@ rule list, the first match winning:
 7. otherwise: succeeded, with the summary of messages carrying the chosen
    result codes
 
-Only the final response of each job is parsed, after the pick.
+Each response body is parsed once, before the final one is picked.
 """
 
 from __future__ import annotations
@@ -60,10 +60,16 @@ def job_status_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def final_responses(responses: DataFrame) -> DataFrame:
-    """The final, parsed response of every job."""
+    """The final, parsed response of every job.
+
+    Bodies are parsed in the projection that feeds the map-side aggregate,
+    once per response, and the typed fields travel through the pick. Parsing
+    after the pick would let later filters be pushed through the parsing
+    projection and parse the same body several times.
+    """
     cols = ["response_id", "job_id", "job_name", "job_kind", "polled_at", "body"]
-    last = latest_per_key(responses.select(*cols), ["job_id"], ["polled_at", "response_id"])
-    return with_parsed_status(last)
+    parsed = with_parsed_status(responses.select(*cols)).drop("body")
+    return latest_per_key(parsed, ["job_id"], ["polled_at", "response_id"])
 
 
 def _digest_entry(e: Column) -> Column:
