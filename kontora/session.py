@@ -20,12 +20,42 @@ SESSION_DEFAULTS = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "kontora") -> SparkSession:
-    """Create (or reuse) a session with the settings the jobs assume."""
-    builder = SparkSession.builder.master(master).appName(app_name)
+# Settings for a large cluster. Shuffles start with many partitions and AQE
+# merges them to about 128 MiB each at runtime, so one setting serves small
+# and 100 TB inputs; scans split files at 256 MiB; a partition more than five
+# times the median (and over 256 MiB) is split by the skew-join rule;
+# streaming state lives in RocksDB on local disk, checkpointed to the
+# shared checkpoint folder.
+CLUSTER_SETTINGS = {
+    "spark.sql.shuffle.partitions": "4000",
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "8000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(128 * 1024 * 1024),
+    "spark.sql.files.maxPartitionBytes": str(256 * 1024 * 1024),
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(256 * 1024 * 1024),
+    "spark.sql.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
+
+def build_session(master: str | None = "local[*]", shuffle_partitions: int = 8, app_name: str = "kontora",
+                  cluster: bool = False) -> SparkSession:
+    """Create (or reuse) a session with the settings the jobs assume.
+
+    With ``cluster=True`` the master comes from the launcher (``master`` is
+    ignored) and ``CLUSTER_SETTINGS`` size partitions for large inputs.
+    """
+    builder = SparkSession.builder.appName(app_name)
+    if not cluster and master:
+        builder = builder.master(master)
     for key, value in SESSION_DEFAULTS.items():
         builder = builder.config(key, value)
-    builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if cluster:
+        for key, value in CLUSTER_SETTINGS.items():
+            builder = builder.config(key, value)
+    else:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return builder.getOrCreate()
 
 
