@@ -179,10 +179,10 @@ def build_flaky_checks(results: DataFrame, min_flips: int = 2, partitions: int |
     """
     spark = results.sparkSession
     checkpoint_root(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     state = results.select(*GROUP, "run_at", "result_id", is_failing_status(F.col("status")).alias("failing"))
-    ranged = (state.repartitionByRange(max(1, n), *GROUP, "run_at", "result_id")
-              .withColumn("_part", F.spark_partition_id()).checkpoint(eager=True))
+    keys = [*GROUP, "run_at", "result_id"]
+    ranged = state.repartitionByRange(partitions, *keys) if partitions else state.repartitionByRange(*keys)
+    ranged = ranged.withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
     w = Window.partitionBy("_part", *GROUP).orderBy("run_at", "result_id")
     local = ranged.select(*GROUP, "_part", "failing", F.lag("failing").over(w).alias("_prev"),
                           F.row_number().over(w).alias("_i"))

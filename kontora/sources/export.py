@@ -66,20 +66,14 @@ def export_to_planning(
     chunk_size: int = DEFAULT_CHUNK_SIZE,
     lower_header: bool = True,
 ) -> ExportResult:
-    """Write the CSV file and publish the payload under ``target``; returns the stored rows.
+    """Materialize, write the CSV file and publish the payload under ``target``.
 
-    The rows travel with their rendered lines into the checkpointed payload,
-    so the source is computed once and the returned rows are read from that
-    stored copy.
+    The rows are stored first, so the source is computed once, and lines are
+    rendered from plain stored columns (a small plan for the optimizer).
     """
     run = uuid.uuid4().hex[:12]
-    columns = df.columns
-    lines = df.select(csv_line(df).alias("line"), *[F.col(f"`{c}`") for c in columns])
-    payload = ordered_payload(spark, lines, header_line(columns, lower_header))
-    rows = payload.where(F.col("_k") == 1).select(*[F.col(f"`{c}`") for c in columns])
-    csv_path = write_csv_payload(payload, f"{target}/csv/{run}")
-    manifest = publish_chunks(spark, chunk_payload(payload, chunk_size), f"{target}/published")
-    return ExportResult(rows=rows, csv_path=csv_path, manifest=manifest)
+    rows = materialize(df, f"{target}/rows/{run}")
+    return publish_rows(spark, rows, target, run, chunk_size, lower_header)
 
 
 def publish_rows(spark: SparkSession, rows: DataFrame, target: str, run: str | None = None,
