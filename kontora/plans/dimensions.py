@@ -264,3 +264,39 @@ DIMENSION_JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "dim_shared_export": dim_shared_export,
     "dim_state_accounts_export": dim_state_accounts_export,
 }
+
+
+# The code column of each yearly dimension.
+DIMENSION_CODES = (
+    ("dim_statsregnskapskonti", "kode"),
+    ("dim_artskonti", "kode"),
+    ("dim_kostnadssteder", "kostnadssted"),
+    ("dim_produkter", "kode"),
+    ("dim_oppgaver", "kode"),
+    ("dim_felles", "felles"),
+)
+
+
+def build_dimension_validity_gaps(dims: dict[str, DataFrame]) -> DataFrame:
+    """Years missing from a code's run of yearly rows, per dimension.
+
+    A code with rows for years Y1..Yn (NULL codes ignored) should have a row
+    for every year in between; each missing year is one output row. The
+    candidate years per code are generated from its first and last year, so
+    the work is bounded by the year span, not by the rows.
+    """
+    present = None
+    for table, code in DIMENSION_CODES:
+        part = dims[table].where(F.col(code).isNotNull()).select(
+            F.lit(table).alias("dimension"), F.col(code).alias("code"), F.col("ar"))
+        present = part if present is None else present.unionByName(part)
+    present = present.distinct()
+    spans = present.groupBy("dimension", "code").agg(F.min("ar").alias("_first"), F.max("ar").alias("_last"))
+    candidates = spans.select("dimension", "code", F.explode(F.sequence("_first", "_last")).alias("ar"))
+    missing = candidates.join(present, ["dimension", "code", "ar"], "left_anti")
+    return missing.select("dimension", "code", F.col("ar").cast("int").alias("missing_year"))
+
+
+def dimension_validity_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Codes of the six dimensions whose yearly rows skip a year."""
+    return build_dimension_validity_gaps({t: read_table(spark, tables_dir, t) for t, _ in DIMENSION_CODES})

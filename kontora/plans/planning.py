@@ -212,3 +212,32 @@ def spend_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     return build_spend_forecast(read_table(spark, tables_dir, POSTINGS), read_table(spark, tables_dir, PLAN_LINES))
 
 
+
+
+def build_plan_version_coverage(lines: DataFrame, postings: DataFrame) -> DataFrame:
+    """Cost centre and account pairs with actual postings in a budget year but no line in that budget.
+
+    For every budget version 'budsjett_YYYY' in the current plan: the
+    (kostnadssted, artskonto) pairs that have voucher postings (distinct
+    rows) in periods of year YYYY and no current plan line of the version,
+    with how many postings and how much money went unbudgeted. Both sides
+    are aggregated to one row per pair before the anti join.
+    """
+    plan = build_current_plan(lines).where(F.col("versjon").startswith("budsjett_"))
+    budgeted = plan.select("versjon", F.substring_index("versjon", "_", -1).alias("_year"),
+                           "kostnadssted", "artskonto").distinct()
+    versions = budgeted.select("versjon", "_year").distinct()
+    p = distinct_postings(filter_posted(postings), ["periodenavn", "kostnadssted", "artskonto", "netto_nok"])
+    actual = p.groupBy(F.substring("periodenavn", 1, 4).alias("_year"), "kostnadssted", "artskonto").agg(
+        F.count(F.lit(1)).alias("postings"), money_sum("netto_nok").alias("actual_nok"))
+    per_version = actual.join(versions, "_year")
+    cond = ((per_version["versjon"] == budgeted["versjon"])
+            & per_version["kostnadssted"].eqNullSafe(budgeted["kostnadssted"])
+            & per_version["artskonto"].eqNullSafe(budgeted["artskonto"]))
+    missing = per_version.join(budgeted, cond, "left_anti")
+    return missing.select("versjon", "kostnadssted", "artskonto", "postings", "actual_nok")
+
+
+def plan_version_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Actual spend that no line of the year's budget covers."""
+    return build_plan_version_coverage(read_table(spark, tables_dir, PLAN_LINES), read_table(spark, tables_dir, POSTINGS))
