@@ -138,3 +138,21 @@ def test_job_outcome_rules(spark):
     assert parsed[1]["valid_json"] is False and parsed[1]["status"] is None
     assert parsed[8]["success"] is False and parsed[8]["exception"] == ""
     assert [e["code"] for e in parsed[8]["log"]] == ["W1", "E047", "E047", "Q007", "X"]
+
+
+def test_voucher_line_gaps_and_dimension_gaps(spark):
+    from kontora.plans.dimensions import DIMENSION_CODES, build_dimension_validity_gaps
+    from kontora.plans.postings import build_voucher_line_gaps
+
+    # Voucher lines made up for the test: 1 is fine, 2 skips a line, 3 starts at 2, 4 repeats a line.
+    rows = [(1, 1, 1), (2, 1, 2), (3, 2, 1), (4, 2, 3), (5, 3, 2), (6, 4, 1), (7, 4, 1), (7, 4, 1)]
+    postings = spark.createDataFrame(rows, "posting_id bigint, bilag_id bigint, bilagslinje int")
+    got = {r["bilag_id"]: (r["lines"], r["first_line"], r["last_line"], r["repeated_lines"])
+           for r in build_voucher_line_gaps(postings).collect()}
+    assert got == {2: (2, 1, 3, 0), 3: (1, 2, 2, 0), 4: (1, 1, 1, 1)}
+
+    empty = {t: spark.createDataFrame([], f"{c} string, ar int") for t, c in DIMENSION_CODES}
+    empty["dim_artskonti"] = spark.createDataFrame(
+        [("A", 2022), ("A", 2025), ("A", 2025), ("B", 2023), (None, 2024)], "kode string, ar int")
+    gaps = sorted((r["dimension"], r["code"], r["missing_year"]) for r in build_dimension_validity_gaps(empty).collect())
+    assert gaps == [("dim_artskonti", "A", 2023), ("dim_artskonti", "A", 2024)]
