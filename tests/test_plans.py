@@ -24,3 +24,22 @@ def test_ledger_export_pushes_filters_and_prunes_columns(spark, sf_small):
     assert "tekst" not in plan.split("ReadSchema")[1].split("\n")[0]
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "BroadcastHashJoin" in plan
+
+
+def test_ledger_export_dedupes_with_hash_aggregates(spark, sf_small):
+    df = build_ledger_export(read_table(spark, sf_small, POSTINGS), read_table(spark, sf_small, STATE_ACCOUNTS), 2023)
+    plan = plan_text(df)
+    assert "SortAggregate" not in plan and "Sort " not in plan
+    assert plan.count("Arguments: hashpartitioning(") == 2
+
+
+def test_rollup_aggregates_before_joining_the_hierarchy(spark, sf_small):
+    from kontora.plans.postings import build_cost_centre_rollup
+    from kontora.sources.tables import COST_CENTRES
+
+    df = build_cost_centre_rollup(read_table(spark, sf_small, POSTINGS), read_table(spark, sf_small, COST_CENTRES))
+    plan = plan_text(df).split("\n\n")[0]
+    join_at = plan.index("Join")
+    # The posting side of the join reads an aggregate of (year, cost centre), not raw postings.
+    assert "HashAggregate" in plan[join_at:]
+    assert "Generate" in plan[:join_at]
