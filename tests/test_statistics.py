@@ -67,3 +67,27 @@ def test_flaky_checks_count_flips_across_slices(spark):
     for parts in (1, 3, 16):
         got = {(r["check_name"]): (r["runs"], r["flips"]) for r in build_flaky_checks(df, partitions=parts).collect()}
         assert got == {"c": (len(statuses), expected)}
+
+
+def test_spend_forecast_matches_least_squares(spark, sf_mid):
+    import numpy as np
+
+    from kontora.plans.planning import build_spend_forecast
+
+    postings = read_table(spark, sf_mid, POSTINGS)
+    got = {r["kostnadssted"]: (r["quarter"], float(r["forecast_nok"])) for r in build_spend_forecast(postings).collect()}
+    p = postings.where(F.col("er_bilagsposteringer") == 1).dropDuplicates(["posting_id"]).toPandas()
+    p["q"] = p.regnskapsdato.map(lambda d: d.year * 4 + (d.month - 1) // 3)
+    p["amt"] = p.netto_nok.map(lambda v: float(v) if v is not None else 0.0)
+    target = int(p.q.max()) + 1
+    window = p[(p.q > target - 5) & (p.q <= target - 1)]
+    expected = {}
+    for cc, g in window.groupby("kostnadssted"):
+        y = [g[g.q == q].amt.sum() for q in range(target - 4, target)]
+        slope, intercept = np.polyfit([1, 2, 3, 4], y, 1)
+        expected[cc] = slope * 5 + intercept
+    assert set(got) == set(expected)
+    label = f"{target // 4}-Q{target % 4 + 1}"
+    for cc, value in expected.items():
+        assert got[cc][0] == label
+        assert abs(got[cc][1] - value) <= 0.011 + 1e-9 * abs(value)
