@@ -410,3 +410,22 @@ def build_voucher_line_gaps(postings: DataFrame) -> DataFrame:
 
 def voucher_line_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return build_voucher_line_gaps(_postings(spark, tables_dir))
+
+
+def build_posting_id_reuse(postings: DataFrame) -> DataFrame:
+    """Posting ids that carry more than one distinct row.
+
+    Re-deliveries are exact copies, so an id with two different rows means
+    a changed re-delivery or a reused id; staging would refuse it. Rows are
+    made distinct (whole rows) and counted per id, with the load runs and
+    amounts involved.
+    """
+    variants = postings.distinct().groupBy("posting_id").agg(
+        F.count(F.lit(1)).alias("variants"),
+        F.array_sort(F.collect_set("_run_id")).alias("runs"),
+        F.count_distinct("netto_nok").alias("distinct_amounts"))
+    return variants.where(F.col("variants") > 1)
+
+
+def posting_id_reuse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return build_posting_id_reuse(_postings(spark, tables_dir))

@@ -156,3 +156,13 @@ def test_voucher_line_gaps_and_dimension_gaps(spark):
         [("A", 2022), ("A", 2025), ("A", 2025), ("B", 2023), (None, 2024)], "kode string, ar int")
     gaps = sorted((r["dimension"], r["code"], r["missing_year"]) for r in build_dimension_validity_gaps(empty).collect())
     assert gaps == [("dim_artskonti", "A", 2023), ("dim_artskonti", "A", 2024)]
+
+
+def test_posting_id_reuse_finds_changed_redeliveries(spark):
+    from kontora.plans.postings import build_posting_id_reuse
+
+    # Postings made up for the test: id 1 is an exact copy, id 2 came back with a new amount.
+    rows = [(1, "r1", D("5.00")), (1, "r1", D("5.00")), (2, "r1", D("7.00")), (2, "r2", D("8.00")), (3, "r2", None)]
+    df = spark.createDataFrame(rows, "posting_id bigint, _run_id string, netto_nok decimal(18,2)")
+    got = [(r["posting_id"], r["variants"], r["runs"], r["distinct_amounts"]) for r in build_posting_id_reuse(df).collect()]
+    assert got == [(2, 2, ["r1", "r2"], 2)]
