@@ -66,7 +66,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     when the session has none (a local run or a test) is a fresh local folder
     created and installed as the checkpoint directory.
     """
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception:  # a remote session has no local context; the server's setting applies
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if not configured:
+            raise RuntimeError("spark.checkpoint.dir must name a shared folder") from None
+        return configured.rstrip("/")
     root = sc.getCheckpointDir()
     if not root:
         configured = sc.getConf().get("spark.checkpoint.dir", None)
