@@ -416,11 +416,14 @@ def build_posting_id_reuse(postings: DataFrame) -> DataFrame:
     """Posting ids that carry more than one distinct row.
 
     Re-deliveries are exact copies, so an id with two different rows means
-    a changed re-delivery or a reused id; staging would refuse it. Rows are
-    made distinct (whole rows) and counted per id, with the load runs and
-    amounts involved.
+    a changed re-delivery or a reused id; staging would refuse it. Only ids
+    that occur more than once can qualify, so they are found first with a
+    count per id (a shuffle of ids only); whole rows are made distinct just
+    for those ids and counted per id, with the load runs and amounts involved.
     """
-    variants = postings.distinct().groupBy("posting_id").agg(
+    repeated = postings.groupBy("posting_id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
+    candidates = postings.join(repeated.select("posting_id"), "posting_id", "left_semi")
+    variants = candidates.distinct().groupBy("posting_id").agg(
         F.count(F.lit(1)).alias("variants"),
         F.array_sort(F.collect_set("_run_id")).alias("runs"),
         F.count_distinct("netto_nok").alias("distinct_amounts"))
