@@ -43,3 +43,18 @@ def test_rollup_aggregates_before_joining_the_hierarchy(spark, sf_small):
     # The posting side of the join reads an aggregate of (year, cost centre), not raw postings.
     assert "HashAggregate" in plan[join_at:]
     assert "Generate" in plan[:join_at]
+
+
+def test_chunk_offsets_never_window_all_lines_in_one_task(spark):
+    from kontora.operators.chunks import chunk_payload, ordered_payload
+
+    lines = spark.createDataFrame([(f"line {i}",) for i in range(200)], "line string")
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        chunk_payload(ordered_payload(spark, lines, "h"), 64).explain()
+    nodes = [ln.strip(" :+-") for ln in buf.getvalue().splitlines() if "+-" in ln or ln.startswith("AdaptiveSparkPlan")]
+    single = [i for i, n in enumerate(nodes) if n.startswith("Exchange SinglePartition")]
+    # The one single-partition step gathers one row per range partition, never the lines.
+    assert len(single) == 1
+    assert nodes[single[0] + 1].startswith("HashAggregate(keys=[_part")
+    assert any(n.startswith("Window") and "windowspecdefinition(_part" in n for n in nodes)
