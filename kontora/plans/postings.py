@@ -432,3 +432,20 @@ def build_posting_id_reuse(postings: DataFrame) -> DataFrame:
 
 def posting_id_reuse(spark: SparkSession, tables_dir: str) -> DataFrame:
     return build_posting_id_reuse(_postings(spark, tables_dir))
+
+
+def build_period_close_report(postings: DataFrame) -> DataFrame:
+    """Late postings per period by whole weeks after the period closed.
+
+    Uses the late postings (distinct rows loaded at or after their period's
+    close): one row per (periodenavn, weeks_late) with how many postings
+    and how much money arrived in that week after close, so the close day
+    can be set where little still arrives.
+    """
+    late = build_late_postings(postings).withColumn("weeks_late", F.floor(F.col("days_late") / 7).cast("int"))
+    return late.groupBy("periodenavn", "weeks_late").agg(
+        F.count(F.lit(1)).alias("postings"), money_sum("netto_nok").alias("late_nok"))
+
+
+def period_close_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return build_period_close_report(_postings(spark, tables_dir))
