@@ -10,7 +10,7 @@ version, period and account string, the line with the latest load time
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kontora.functions.amounts import amount_is_valid, parse_amount
@@ -241,3 +241,38 @@ def build_plan_version_coverage(lines: DataFrame, postings: DataFrame) -> DataFr
 def plan_version_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Actual spend that no line of the year's budget covers."""
     return build_plan_version_coverage(read_table(spark, tables_dir, PLAN_LINES), read_table(spark, tables_dir, POSTINGS))
+
+
+def build_budget_phasing(lines: DataFrame, postings: DataFrame) -> DataFrame:
+    """How each yearly budget spreads over its months, against the monthly actuals.
+
+    For every budget version 'budsjett_YYYY' and every period of year YYYY
+    that has budget lines or voucher postings: the month's budget (current
+    plan lines) and actual (distinct postings), and the year-to-date share of
+    the year's total for each (NULL when the year's total is 0 or NULL).
+    Both sides are aggregated per period first; the running sums then run
+    over at most 13 rows per version.
+    """
+    plan = build_current_plan(lines).where(F.col("versjon").startswith("budsjett_"))
+    budget = plan.groupBy("versjon", "periodenavn").agg(money_sum("belop_nok").alias("budget_nok"))
+    versions = plan.select("versjon", F.substring_index("versjon", "_", -1).alias("_year")).distinct()
+    p = distinct_postings(filter_posted(postings), ["periodenavn", "netto_nok"])
+    actual = p.groupBy("periodenavn").agg(money_sum("netto_nok").alias("actual_nok"))
+    actual = actual.join(versions, F.substring(actual["periodenavn"], 1, 4) == versions["_year"]).drop("_year")
+    months = budget.join(actual, ["versjon", "periodenavn"], "full_outer")
+    zero = F.lit(0).cast("decimal(28,2)")
+    running = Window.partitionBy("versjon").orderBy("periodenavn").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = Window.partitionBy("versjon")
+
+    def share(c: str):
+        total = F.sum(F.coalesce(F.col(c), zero)).over(whole)
+        ytd = F.sum(F.coalesce(F.col(c), zero)).over(running)
+        return F.when(total != 0, ytd.cast("double") / total.cast("double"))
+
+    return months.select("versjon", "periodenavn", "budget_nok", "actual_nok",
+                         share("budget_nok").alias("budget_share_ytd"), share("actual_nok").alias("actual_share_ytd"))
+
+
+def budget_phasing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly phasing of each yearly budget against actual postings."""
+    return build_budget_phasing(read_table(spark, tables_dir, PLAN_LINES), read_table(spark, tables_dir, POSTINGS))
