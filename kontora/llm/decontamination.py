@@ -67,7 +67,7 @@ class TestSuffixes:
         symbols = np.zeros(n + len(column) + self.window, np.int64)
         symbols[where] = np.where(self.vocabulary[rank] == found.hashes, rank + 1, 0)
         starts = np.flatnonzero(symbols)
-        suffixes, _ = suffix_array(symbols, starts, self.window)
+        suffixes, _ = suffix_array(symbols, starts, range(self.window))
         low, high = find(symbols, suffixes, self.symbols, self.length)
         times = high - low
         query = np.repeat(np.arange(len(times)), times)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 import numpy as np
 
 
@@ -20,21 +22,23 @@ def _sorted_with_index(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return keys[order].astype(np.int64), order
 
 
-def suffix_array(symbols: np.ndarray, starts: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """The suffixes at ``starts`` in order of their first ``depth`` symbols, and the group number of each.
+def suffix_array(symbols: np.ndarray, starts: np.ndarray, steps: Iterable[int]) -> tuple[np.ndarray, np.ndarray]:
+    """The suffixes at ``starts`` in order of their symbols at the distances ``steps``, and the group number of each.
 
-    Suffixes equal in all ``depth`` symbols share a group and follow by start.
-    ``symbols`` are ranks from 0 up; each suffix must have ``depth`` symbols.
+    Suffixes equal in all these symbols share a group and follow by start.
+    ``symbols`` are ranks from 0 up; each suffix must reach as far as the steps do.
     Each step compares one more symbol, among suffixes still tied only.
     """
     order = np.sort(starts)
     group = np.zeros(len(order), np.int64)
     tied = np.arange(len(order))
     width = int(symbols.max()).bit_length() if len(symbols) else 1
-    for k in range(depth):
+    for k in steps:
         if not len(tied):
             break
-        keys, index = _sorted_with_index((dense_ranks(group[tied]) << width) | symbols[order[tied] + k])
+        own = group[tied]
+        ranks = np.concatenate(([0], np.cumsum(own[1:] != own[:-1])))
+        keys, index = _sorted_with_index((ranks << width) | symbols[order[tied] + k])
         order[tied] = order[tied][index]
         # a group is named by the slot in which it begins
         new = np.concatenate(([True], keys[1:] != keys[:-1]))
@@ -65,3 +69,18 @@ def find(symbols: np.ndarray, suffixes: np.ndarray, queries: np.ndarray, lengths
         return low
 
     return bound(False), bound(True)
+
+
+def has_earlier(values: np.ndarray, group: np.ndarray) -> np.ndarray:
+    """Whether each suffix has an earlier match: a smaller value before or after it within its group of suffix order.
+
+    ``values`` tell in which order the suffixes stand in the text. These are the previous and next smaller positions
+    of the longest-previous-factor array, cut off where fewer symbols agree.
+    """
+    if not len(values):
+        return np.zeros(0, bool)
+    number = np.concatenate(([0], np.cumsum(group[1:] != group[:-1])))
+    span = int(values.max()) + 1
+    before = np.minimum.accumulate(values - number * span) + number * span
+    after = np.minimum.accumulate((values + number * span)[::-1])[::-1] - number * span
+    return (before < values) | (after < values)
