@@ -29,6 +29,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -108,7 +109,7 @@ def _meet(documents: DataFrame, similarity: Similarity, buckets: int) -> DataFra
         full = np.flatnonzero(np.diff(cuts))
         yield _rows("group", [(int(b), found[cuts[b]:cuts[b + 1]], least[cuts[b]:cuts[b + 1]]) for b in full])
         if len(links):
-            yield _rows("link", [(int(abs(links[0, 0])) % buckets, links[:, 0], links[:, 1])])
+            yield dealt_links(links)
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, ids, held = [], [], 0
@@ -133,27 +134,55 @@ def _meet(documents: DataFrame, similarity: Similarity, buckets: int) -> DataFra
             yield from packets(keys, ids)
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bucket, keys, ids = None, [], []
+        """Link what shares a group; links stay packed, as one pair of documents shares many groups."""
+        bucket, keys, ids, links, held = None, [], [], [], 0
+        for batch in batches:
+            other = pc.not_equal(batch.column("kind"), "group")
+            yield batch.filter(other)
+            batch = batch.filter(pc.invert(other))
+            for number, a, b in zip(*(batch.column(c).to_pylist() for c in ("bucket", "a", "b")), strict=True):
+                if number != bucket and keys:
+                    links.append(_link_equal(np.concatenate(keys), np.concatenate(ids))[2])
+                    held += len(links[-1])
+                    keys, ids = [], []
+                    if held > GATHERED:
+                        yield dealt_links(np.concatenate(links))
+                        links, held = [], 0
+                bucket = number
+                keys.append(np.frombuffer(a, np.uint64))
+                ids.append(np.frombuffer(b, np.int64))
+        if keys:
+            links.append(_link_equal(np.concatenate(keys), np.concatenate(ids))[2])
+        if links:
+            yield dealt_links(np.concatenate(links))
+
+    def dealt_links(links: np.ndarray) -> pa.RecordBatch:
+        """Each link once, in packets by the document it starts from."""
+        links = np.unique(links, axis=0)
+        bucket = links[:, 0] % buckets
+        return _rows("link", [(int(b), links[bucket == b, 0], links[bucket == b, 1]) for b in np.unique(bucket)])
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bucket, links = None, []
         for batch in batches:
             for number, kind, a, b, marks in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 if kind == "document":
                     yield _found(np.frombuffer(a, np.int64), sizes=np.frombuffer(b, np.int64), marks=marks)
-                elif kind == "link":
-                    yield _found(np.frombuffer(a, np.int64), others=np.frombuffer(b, np.int64))
-                else:
-                    if number != bucket and keys:
-                        links = _link_equal(np.concatenate(keys), np.concatenate(ids))[2]
-                        yield _found(links[:, 0], others=links[:, 1])
-                        keys, ids = [], []
-                    bucket = number
-                    keys.append(np.frombuffer(a, np.uint64))
-                    ids.append(np.frombuffer(b, np.int64))
-        if keys:
-            links = _link_equal(np.concatenate(keys), np.concatenate(ids))[2]
-            yield _found(links[:, 0], others=links[:, 1])
-
-    sent = documents.mapInArrow(digest, "bucket int, kind string, a binary, b binary, marks binary")
-    return sent.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(merge, "doc_id long, other long, n_shingles long, digest binary")
+                    continue
+                if number != bucket and links:
+                    found = np.unique(np.concatenate(links), axis=0)
+                    yield _found(found[:, 0], others=found[:, 1])
+                    links = []
+                bucket = number
+                links.append(np.stack((np.frombuffer(a, np.int64), np.frombuffer(b, np.int64)), axis=1))
+        if links:
+            found = np.unique(np.concatenate(links), axis=0)
+            yield _found(found[:, 0], others=found[:, 1])
+
+    packed = "bucket int, kind string, a binary, b binary, marks binary"
+    for step in (digest, merge):
+        documents = documents.mapInArrow(step, packed).repartition("bucket").sortWithinPartitions("bucket")
+    return documents.mapInArrow(unpack, "doc_id long, other long, n_shingles long, digest binary")
 
 
 def _rows(kind: str, rows: list[tuple]) -> pa.RecordBatch:
