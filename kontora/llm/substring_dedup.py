@@ -39,8 +39,8 @@ GRAM = 24
 #: The hash takes the upper bits of a name while it is looked for, the place the lower ones.
 PLACE_BITS = 20
 NO_ID = -(1 << 63)
-NAMES_HELD = 3_000_000
-BYTES_HELD = 24 << 20
+NAMES_HELD = 2_000_000
+BYTES_HELD = 6 << 20
 _BASE = 0xD1342543DE82EF95
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _BYTES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
@@ -70,7 +70,8 @@ def string_names(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
         if width < inner:
             least = np.minimum(least[: len(least) - (inner - width)], least[inner - width:])
         starts.append(np.arange(begin, begin + len(least)))
-        names.append((least >> np.uint64(PLACE_BITS)).astype(np.int64))
+        # least hashes are small numbers; mixed again, names spread evenly over buckets
+        names.append((mix(least >> np.uint64(PLACE_BITS)) >> np.uint64(PLACE_BITS)).astype(np.int64))
         places.append((least & np.uint64((1 << PLACE_BITS) - 1)).astype(np.int64) + begin)
     if not starts:
         return (np.zeros(0, np.int64),) * 3
