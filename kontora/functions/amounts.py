@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # A readable amount: optional minus, 1-16 ASCII digits, optionally one '.' or
 # ',' followed by one or two digits. Thousands separators are not accepted.
-AMOUNT_PATTERN = r"^-?[0-9]{1,16}([.,][0-9]{1,2})?$"
+AMOUNT_PATTERN = r"^-?[0-9]{1,16}([.,][0-9]{1,2})?\z"
 
 
 def trim_space(c: Column) -> Column:

@@ -16,7 +16,7 @@ from kontora.streaming.common import (
 
 
 def start_postings_ingest(spark: SparkSession, deliveries: str, postings_schema: StructType, staged: str,
-                          checkpoint: str, trigger: str = "available_now", max_files_per_trigger: int | None = 1,
+                          checkpoint: str, trigger: str = "available_now", max_files_per_trigger: int | None = None,
                           wait: bool = True) -> StreamingQuery:
     """Append each posting once to the staged table, across batches and restarts.
 
@@ -47,7 +47,7 @@ def build_budget(plan_lines: DataFrame, version: str = BUDGET_VERSION) -> DataFr
 
 def start_budget_consumption(spark: SparkSession, deliveries: str, postings_schema: StructType, plan_lines: DataFrame,
                              target: str, checkpoint: str, version: str = BUDGET_VERSION,
-                             trigger: str = "available_now", max_files_per_trigger: int | None = 1,
+                             trigger: str = "available_now", max_files_per_trigger: int | None = None,
                              wait: bool = True) -> StreamingQuery:
     """Keep actual spend against one budget version current per cost centre.
 

@@ -19,7 +19,7 @@ OUTCOME_COLUMNS = ["job_id", "job_name", "job_kind", "outcome", "reason"]
 
 
 def start_job_outcome_stream(spark: SparkSession, deliveries: str, responses_schema: StructType, target: str,
-                             checkpoint: str, trigger: str = "available_now", max_files_per_trigger: int | None = 1,
+                             checkpoint: str, trigger: str = "available_now", max_files_per_trigger: int | None = None,
                              wait: bool = True) -> StreamingQuery:
     """Keep every job's current outcome as responses arrive, late or repeated.
 
@@ -56,7 +56,7 @@ def current_job_outcomes(spark: SparkSession, target: str) -> DataFrame:
 
 
 def start_test_alerts_stream(spark: SparkSession, deliveries: str, results_schema: StructType, outbox: str,
-                             checkpoint: str, trigger: str = "available_now", max_files_per_trigger: int | None = 1,
+                             checkpoint: str, trigger: str = "available_now", max_files_per_trigger: int | None = None,
                              wait: bool = True) -> StreamingQuery:
     """Send one alert per new failing, not yet alerted result, never twice.
 

@@ -45,3 +45,11 @@ def test_known_amounts(spark):
 @given(st.lists(st.one_of(st.none(), st.text(alphabet="0123456789-.,  Na/\t", max_size=20)), min_size=1, max_size=30))
 def test_random_amounts(spark, values):
     check(spark, values)
+
+
+def test_line_ends_after_amounts_and_periods_are_not_ignored(spark):
+    from kontora.functions.periods import is_period
+
+    row = spark.createDataFrame([("12\u0085", "2024-01\n"), ("12", "2024-01")], "amount string, period string").select(
+        amount_is_valid(F.col("amount")), is_period(F.col("period"))).collect()
+    assert [tuple(r) for r in row] == [(False, False), (True, True)]
