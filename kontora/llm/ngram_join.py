@@ -1,13 +1,12 @@
 """Similarity join on word n-grams: documents whose shingle sets have a Jaccard similarity above a threshold.
 
-A document is the set of its distinct word shingles, hashed into groups by
-equal ranges of hash values. Groups serve twice:
-
-1. Two similar sets differ in a bounded number of shingles, fewer than there are
-   groups, so at least one group that isn't empty is equal in both. Digests of
-   groups therefore bring all similar pairs together, while texts that share a
-   passage or common phrases only seldom meet.
-2. Documents that may belong together are indexed as points of group counts, in a
+A document is the set of its distinct word shingles.
+
+1. Shingles are ordered from rare to common. Two similar sets share a shingle among
+   the rarest of each: the overlap they need leaves room for only so many others before it.
+   Documents that share one of these may belong together. A shared passage or common
+   phrases bring nobody together while a text has enough words of its own.
+2. Documents that may belong together are hashed into groups and indexed as points of group counts, in a
    tree of pages packed by size. Summed minima of coordinates bound the overlap with a page and with a
    point; only pairs that pass both are compared exactly.
 
@@ -42,8 +41,11 @@ NO_ID = -(1 << 63)
 #: Coordinates of the points in the tree, and points on a page.
 COORDINATES = 32
 PAGE = 64
-#: Group digests that a task gathers before it passes them on.
+#: Shingles that a task gathers before it passes them on.
 GATHERED = 3_000_000
+#: Shingles in so many documents or more are all equally common; the number fits the six bits above ``_RANK``.
+COMMON = 63
+_RANK = np.uint64(58)
 _EDGES = (np.arange(1, COORDINATES, dtype=np.uint64) << np.uint64(59))
 
 
@@ -54,16 +56,9 @@ class Similarity:
     words: int = 5
     percent: int = 80
 
-    def levels(self, most: int) -> list[int]:
-        """Where size bands begin: similar sets lie in the same band or in neighbouring ones."""
-        bounds = [1]
-        while bounds[-1] <= most:
-            bounds.append(max(bounds[-1] + 1, -(-bounds[-1] * 100 // self.percent)))
-        return [*bounds, -(-bounds[-1] * 100 // self.percent) + 1]
-
-    def differing(self, size: int) -> int:
-        """The most shingles in which two linked sets of up to ``size`` can differ."""
-        return (100 - self.percent) * 2 * size // (100 + self.percent)
+    def needed(self, sizes: np.ndarray) -> np.ndarray:
+        """The least overlap with any other set that makes a link, for sets of these sizes."""
+        return -(-self.percent * sizes // 100)
 
     def linked(self, a: int, b: int, common: int) -> bool:
         return 100 * common >= self.percent * (a + b - common)
@@ -74,19 +69,6 @@ class Similarity:
         return [np.unique(found.hashes[a:b]) for a, b in zip(found.rows[:-1], found.rows[1:], strict=True)]
 
 
-def group_digests(shingle_set: np.ndarray, level: int, differing: int) -> np.ndarray:
-    """A digest of each group of the set at a level that is not empty."""
-    spare = 3 + differing // 12
-    groups = np.uint64(differing + spare)
-    group = ((shingle_set >> np.uint64(32)) * groups) >> np.uint64(32)
-    begins = np.flatnonzero(np.concatenate(([True], group[1:] != group[:-1])))
-    salt = np.uint64(level * 0x9E3779B97F4A7C15 & 0xFFFFFFFFFFFFFFFF)
-    spread = mix(shingle_set + salt)
-    digests = mix(np.add.reduceat(spread, begins) + group[begins])
-    # Of the groups that two linked sets have in equal form, ``spare`` or more, all could be empty: only then shingles stand in.
-    return np.concatenate((digests, spread)) if int(groups) - len(begins) >= spare else digests
-
-
 def _link_equal(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct keys, the least id of each, and links (id, least id) between ids with a key in common."""
     order = np.lexsort((ids, keys))
@@ -97,70 +79,155 @@ def _link_equal(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return keys[new], ids[new], np.unique(np.stack((ids[other], least[other]), axis=1), axis=0)
 
 
-def _meet(documents: DataFrame, similarity: Similarity, buckets: int) -> DataFrame:
-    """Rows (doc_id, n_shingles, digest) for all documents and rows (doc_id, other) for those that share a group."""
-    bits = np.uint64(64 - buckets.bit_length() + 1)
+def _packets(batches: Iterator[pa.RecordBatch], *kinds: str) -> Iterator[tuple[pa.RecordBatch | None, list[tuple]]]:
+    """Rows of other kinds as they came, and the packets (bucket, kind, a, b) of these kinds, one bucket at a time."""
+    bucket, packets = None, []
+    for batch in batches:
+        ours = pc.is_in(batch.column("kind"), pa.array(kinds))
+        yield batch.filter(pc.invert(ours)), []
+        batch = batch.filter(ours)
+        for packet in zip(*(batch.column(c).to_pylist() for c in ("bucket", "kind", "a", "b")), strict=True):
+            if packet[0] != bucket and packets:
+                yield None, packets
+                packets = []
+            bucket = packet[0]
+            packets.append(packet)
+    if packets:
+        yield None, packets
+
+
+def _deal(kind: str, bucket: np.ndarray, a: np.ndarray, b: np.ndarray) -> pa.RecordBatch:
+    """Pack values (a, b) by bucket; their order within a bucket stays."""
+    order = np.argsort(bucket.astype(np.uint16) if bucket.max(initial=0) < 1 << 16 else bucket, kind="stable")
+    bucket, a, b = bucket[order], a[order], b[order]
+    cuts = [*np.flatnonzero(np.diff(bucket, prepend=-1)), len(bucket)]
+    return _rows(kind, [(int(bucket[i]), a[i:j], b[i:j]) for i, j in zip(cuts[:-1], cuts[1:], strict=True)])
+
+
+def rarest(similarity: Similarity, ids: np.ndarray, ranked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The shared shingles, with their documents, of which each document has one in common with every document linked to it.
+
+    ``ranked`` holds the size of each document's set and its shingles that
+    other documents have too, with their frequency in the upper bits.
+    """
+    order = np.lexsort((ranked, ids))
+    ids, ranked = ids[order], ranked[order]
+    begins = np.flatnonzero(np.concatenate((np.ones(min(1, len(ids)), bool), ids[1:] != ids[:-1])))
+    if not len(begins):
+        return ranked, ids
+    lengths = np.diff(begins, append=len(ids))
+    sizes = np.add.reduceat((ranked >> _RANK == 0).astype(np.int64), begins)
+    # The last ones, fewer than the overlap a link needs, can't hold a whole overlap. What no other document has comes before all these.
+    taken = lengths - sizes + 1 - similarity.needed(ranked[begins].astype(np.int64))
+    place = np.arange(len(ids)) - np.repeat(begins + sizes, lengths)
+    chosen = (place >= 0) & (place < np.repeat(taken, lengths))
+    return ranked[chosen], ids[chosen]
 
-    def packets(keys: list[np.ndarray], ids: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
-        # Documents of one task that share a group are linked here; only one of them goes on, so hot groups stay small.
-        found, least, links = _link_equal(np.concatenate(keys), np.concatenate(ids))
-        bucket = (found >> bits).astype(np.int64)
-        cuts = np.searchsorted(bucket, np.arange(buckets + 1))
-        full = np.flatnonzero(np.diff(cuts))
-        yield _rows("group", [(int(b), found[cuts[b]:cuts[b + 1]], least[cuts[b]:cuts[b + 1]]) for b in full])
-        if len(links):
-            yield dealt_links(links)
 
-    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, ids, held = [], [], 0
+def _meet(documents: DataFrame, similarity: Similarity, buckets: int) -> DataFrame:
+    """Rows (doc_id, n_shingles, digest) for all documents and rows (doc_id, other) for those that share a rare shingle."""
+    bits = np.uint64(64 - buckets.bit_length() + 1)
+    low = np.uint64(32)
+
+    def count(sets: list[np.ndarray], names: list[int]) -> Iterator[pa.RecordBatch]:
+        """Deal shingles out to be counted, 32 bits of each besides its bucket; a chance match makes a shingle look more common in all documents alike."""
+        keys = np.concatenate(sets) >> (bits - low)
+        sizes = np.array([len(s) for s in sets], np.int64)
+        ids = np.repeat(np.array(names, np.int64), sizes)
+        # Shingles common within this task are known to be common everywhere: one mark stands for all their documents.
+        ordered = np.sort(keys)
+        common = np.unique(ordered[COMMON - 1:][ordered[COMMON - 1:] == ordered[: len(ordered) - COMMON + 1]]) if len(ordered) >= COMMON else ordered[:0]
+        hot = np.isin(keys, common)
+        yield _deal("common", (common >> low).astype(np.int64), common.astype(np.uint32), np.zeros(len(common), np.int64))
+        yield _deal("shingle", (keys[~hot] >> low).astype(np.int64), keys[~hot].astype(np.uint32), ids[~hot])
+        names, ranked = np.array(names, np.int64), sizes.astype(np.uint64)
+        names, ranked = np.concatenate((names[sizes > 0], ids[hot])), np.concatenate((ranked[sizes > 0], keys[hot] | np.uint64(COMMON) << _RANK))
+        yield _deal("ranked", names % buckets, ranked, names)
+
+    def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        gathered, ids, held = [], [], 0
         for batch in batches:
             for part in slices(batch, "text"):
                 sets, names = similarity.sets(part.column("text")), part.column("doc_id").to_numpy()
                 marks = b"".join(hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets)
-                yield _rows("document", [(int(abs(names[0])) % buckets, names, np.array([len(s) for s in sets], np.int64), marks)])
-                bounds = similarity.levels(max(map(len, sets)))
-                for s, name in zip(sets, names, strict=True):
-                    band = int(np.searchsorted(bounds, len(s), side="right")) - 1
-                    for level in (band, band + 1):
-                        differing = similarity.differing(bounds[level + 1] - 1) if len(s) else 0
-                        if differing:
-                            keys.append(group_digests(s, level, differing))
-                            ids.append(np.full(len(keys[-1]), name))
-                            held += len(keys[-1])
+                yield _rows("document", [(int(names[0] % buckets), names, np.array([len(s) for s in sets], np.int64), marks)])
+                gathered += sets
+                ids += names.tolist()
+                held += sum(map(len, sets))
                 if held > GATHERED:
-                    yield from packets(keys, ids)
-                    keys, ids, held = [], [], 0
+                    yield from count(gathered, ids)
+                    gathered, ids, held = [], [], 0
+        if gathered:
+            yield from count(gathered, ids)
+
+    def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Return shingles of several documents to these, with the number of documents."""
+        ranked, names, held = [], [], 0
+        for rest, packets in _packets(batches, "shingle", "common"):
+            if rest is not None:
+                yield rest
+                continue
+            number = np.uint64(packets[0][0]) << low
+            common = np.concatenate([np.frombuffer(a, np.uint32) for _, kind, a, _ in packets if kind == "common"] or [np.zeros(0, np.uint32)])
+            keys = np.concatenate([np.frombuffer(a, np.uint32) for _, kind, a, _ in packets if kind == "shingle"] or [np.zeros(0, np.uint32)])
+            ids = np.concatenate([np.frombuffer(b, np.int64) for _, kind, _, b in packets if kind == "shingle"] or [np.zeros(0, np.int64)])
+            order = np.argsort(keys)
+            keys, ids = keys[order], ids[order]
+            begins = np.flatnonzero(np.diff(keys.astype(np.int64), prepend=-1))
+            lengths = np.diff(begins, append=len(keys))
+            found = np.where(np.isin(keys[begins], common), COMMON, np.minimum(lengths, COMMON)).repeat(lengths).astype(np.uint64)
+            shared = found > 1
+            ranked.append(keys[shared] | number | found[shared] << _RANK)
+            names.append(ids[shared])
+            held += len(names[-1])
+            if held > GATHERED:
+                yield _deal("ranked", np.concatenate(names) % buckets, np.concatenate(ranked), np.concatenate(names))
+                ranked, names, held = [], [], 0
+        if names:
+            yield _deal("ranked", np.concatenate(names) % buckets, np.concatenate(ranked), np.concatenate(names))
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, ids, held = [], [], 0
+        for rest, packets in _packets(batches, "ranked"):
+            if rest is not None:
+                yield rest
+                continue
+            shared, names = rarest(similarity, np.concatenate([np.frombuffer(p[-1], np.int64) for p in packets]), np.concatenate([np.frombuffer(p[-2], np.uint64) for p in packets]))
+            keys.append(mix(shared))
+            ids.append(names)
+            held += len(names)
+            if held > GATHERED:
+                yield from meet(keys, ids)
+                keys, ids, held = [], [], 0
         if keys:
-            yield from packets(keys, ids)
+            yield from meet(keys, ids)
+
+    def meet(keys: list[np.ndarray], ids: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        # Documents of one task that share a shingle are linked here; only one of them goes on, so hot shingles stay small.
+        found, least, links = _link_equal(np.concatenate(keys), np.concatenate(ids))
+        yield _deal("group", (found >> bits).astype(np.int64), found, least)
+        if len(links):
+            yield dealt_links(links)
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Link what shares a group; links stay packed, as one pair of documents shares many groups."""
-        bucket, keys, ids, links, held = None, [], [], [], 0
-        for batch in batches:
-            other = pc.not_equal(batch.column("kind"), "group")
-            yield batch.filter(other)
-            batch = batch.filter(pc.invert(other))
-            for number, a, b in zip(*(batch.column(c).to_pylist() for c in ("bucket", "a", "b")), strict=True):
-                if number != bucket and keys:
-                    links.append(_link_equal(np.concatenate(keys), np.concatenate(ids))[2])
-                    held += len(links[-1])
-                    keys, ids = [], []
-                    if held > GATHERED:
-                        yield dealt_links(np.concatenate(links))
-                        links, held = [], 0
-                bucket = number
-                keys.append(np.frombuffer(a, np.uint64))
-                ids.append(np.frombuffer(b, np.int64))
-        if keys:
-            links.append(_link_equal(np.concatenate(keys), np.concatenate(ids))[2])
+        """Link what shares a shingle; links stay packed, as one pair of documents shares many."""
+        links, held = [], 0
+        for rest, packets in _packets(batches, "group"):
+            if rest is not None:
+                yield rest
+                continue
+            links.append(_link_equal(np.concatenate([np.frombuffer(p[-2], np.uint64) for p in packets]), np.concatenate([np.frombuffer(p[-1], np.int64) for p in packets]))[2])
+            held += len(links[-1])
+            if held > GATHERED:
+                yield dealt_links(np.concatenate(links))
+                links, held = [], 0
         if links:
             yield dealt_links(np.concatenate(links))
 
     def dealt_links(links: np.ndarray) -> pa.RecordBatch:
         """Each link once, in packets by the document it starts from."""
         links = np.unique(links, axis=0)
-        bucket = links[:, 0] % buckets
-        return _rows("link", [(int(b), links[bucket == b, 0], links[bucket == b, 1]) for b in np.unique(bucket)])
+        return _deal("link", links[:, 0] % buckets, links[:, 0], links[:, 1])
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bucket, links = None, []
@@ -180,7 +247,7 @@ def _meet(documents: DataFrame, similarity: Similarity, buckets: int) -> DataFra
             yield _found(found[:, 0], others=found[:, 1])
 
     packed = "bucket int, kind string, a binary, b binary, marks binary"
-    for step in (digest, merge):
+    for step in (shingle, rank, choose, merge):
         documents = documents.mapInArrow(step, packed).repartition("bucket").sortWithinPartitions("bucket")
     return documents.mapInArrow(unpack, "doc_id long, other long, n_shingles long, digest binary")
 
@@ -263,7 +330,7 @@ def link_documents(documents: DataFrame, similarity: Similarity = Similarity(),
     """Per document: ``doc_id``, ``n_shingles`` and ``component_id``, the least id that links lead to."""
     rows = documents.select(F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID)).alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     buckets = 1 << max(4, min(16, (documents.count() // 1000).bit_length()))
-    met = stored(_meet(rows, similarity, buckets), "shared-groups")
+    met = stored(_meet(rows, similarity, buckets), "shared-shingles")
     known = met.filter("n_shingles is not null").drop("other")
     first = stored(known.filter("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("first")), "distinct-sets")
     copies = known.join(first, "digest").filter("doc_id <> first").select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
