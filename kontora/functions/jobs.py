@@ -18,12 +18,16 @@ LOG_ENTRY_TYPE = "array<struct<level:string,code:string,msg:string>>"
 def parsed_body(body: Column) -> Column:
     """VARIANT of a body that is one valid JSON object, else NULL.
 
-    The parser tolerates trailing text after the object, so the body must
-    also start with '{' and end with '}' once outer white space is removed.
+    The parser tolerates trailing text after a value, so the body is parsed
+    as the first of two array items. The second, its own length, is found
+    only where the object ends with the body.
     """
     trimmed = F.regexp_replace(body, r"^\s+|\s+$", "")
     shaped = trimmed.startswith("{") & trimmed.endswith("}")
-    return F.when(F.coalesce(shaped, F.lit(False)), F.try_parse_json(trimmed))
+    pair = F.when(F.coalesce(shaped, F.lit(False)), F.try_parse_json(F.concat(F.lit("["), trimmed, F.lit(","), F.length(trimmed), F.lit("]"))))
+    # A one-element array binds the parsed pair, so that it is parsed once.
+    whole = F.transform(F.array(pair), lambda v: F.when(F.try_variant_get(v, "$[1]", "string") == F.length(trimmed).cast("string"), F.try_variant_get(v, "$[0]", "variant")))
+    return F.element_at(whole, 1)
 
 
 def status_fields(v: Column) -> dict[str, Column]:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from urllib.parse import quote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from kontora.operators.history import replay_yearly_snapshots
 from kontora.operators.relational import filter_posted
 from kontora.plans.dimensions import yearly_snapshot
 from kontora.session import scratch_path
-from kontora.sources.tables import POSTINGS, STATE_ACCOUNTS, read_table, table_path
+from kontora.sources.tables import POSTINGS, STATE_ACCOUNTS, TABLES, read_table, table_path
 from kontora.sources.versions import materialize_table, read_current, read_version
 
 # -- Raw landing -----------------------------------------------------------
@@ -23,15 +25,18 @@ DEFAULT_RUN_ID = "manual__2026-01-01"
 def land_raw(df: DataFrame, raw_root: str, run_id: str) -> DataFrame:
     """Land every row of ``df`` under ``run_id`` in the raw layer.
 
-    The raw table is partitioned by the run id and written with dynamic
-    partition overwrite, so a rerun with the same id replaces exactly that
-    run's partition and leaves other runs alone. Returns the landed rows.
+    Each run is a versioned table of its own, so a rerun with the same id
+    replaces exactly what that run landed, also when it delivers no rows, and
+    leaves other runs alone. Returns the landed rows.
     """
-    spark = df.sparkSession
-    landed = df.withColumn(RAW_RUN_COLUMN, F.lit(run_id))
-    (landed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(RAW_RUN_COLUMN).parquet(raw_root))
-    return spark.read.schema(landed.schema).parquet(raw_root).where(F.col(RAW_RUN_COLUMN) == run_id)
+    root = raw_run_path(raw_root, run_id)
+    version, _ = materialize_table(df.withColumn(RAW_RUN_COLUMN, F.lit(run_id)), root)
+    return read_version(df.sparkSession, root, version)
+
+
+def raw_run_path(raw_root: str, run_id: str) -> str:
+    """Where the rows of one load run lie; ``read_current`` reads them."""
+    return f"{raw_root.rstrip('/')}/{quote(run_id, safe='')}"
 
 
 def ingest_table(spark: SparkSession, source: str, name: str, raw_root: str, run_id: str,
@@ -210,6 +215,6 @@ def run_extract(spark: SparkSession, query: str, tables: dict[str, DataFrame]) -
 
 
 def sql_extract(spark: SparkSession, tables_dir: str, query: str = DEFAULT_EXTRACT_QUERY) -> DataFrame:
-    """Run an extraction query over the posting table."""
-    result, _ = run_extract(spark, query, {POSTINGS: read_table(spark, tables_dir, POSTINGS)})
+    """Run an extraction query over the warehouse tables that it names."""
+    result, _ = run_extract(spark, query, {name: read_table(spark, tables_dir, name) for name in TABLES if name in query.lower()})
     return result

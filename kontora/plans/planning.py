@@ -18,8 +18,8 @@ from kontora.operators.aggregates import money_sum
 from kontora.operators.dedupe import distinct_postings
 from kontora.operators.relational import filter_posted
 from kontora.session import scratch_path
-from kontora.sources.export import materialize
 from kontora.sources.tables import PLAN_LINES, POSTINGS, read_table
+from kontora.sources.versions import materialize_table, read_current, read_version, write_version
 
 NATURAL_KEY = ["versjon", "periodenavn", "statsregnskapskonto", "artskonto", "kostnadssted", "oppgave"]
 TYPED_COLUMNS = ["linje_id", "versjon", "periodenavn", "statsregnskapskonto", "artskonto", "kostnadssted", "oppgave",
@@ -45,8 +45,8 @@ def ingest_plan_lines(lines: DataFrame, target: str) -> tuple[DataFrame, DataFra
     tagged set is partitioned into the two outputs.
     """
     tagged = lines.withColumn("_valid", amount_is_valid(F.col("belop")))
-    tagged.write.mode("errorifexists").partitionBy("_valid").parquet(f"{target}/landed")
-    stored = lines.sparkSession.read.schema(tagged.schema).parquet(f"{target}/landed")
+    version = write_version(tagged, f"{target}/landed", ["_valid"])
+    stored = lines.sparkSession.read.schema(tagged.schema).parquet(f"{target}/landed/versions/{version}")
     good = stored.where(F.col("_valid")).withColumn("belop_nok", parse_amount(F.col("belop"))).select(*TYPED_COLUMNS)
     bad = stored.where(~F.col("_valid")).drop("_valid").withColumn("reason", F.lit(INVALID_AMOUNT))
     return good, bad
@@ -83,9 +83,11 @@ def merge_plan_delivery(current: DataFrame, delivery: DataFrame) -> DataFrame:
 
 
 def plan_lines_upsert(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
-    """Merge all deliveries into the current plan table and return it."""
+    """Merge the delivered lines into the current plan table under ``target`` and return it."""
     target = target or scratch_path(spark, "plan_lines_upsert")
-    return materialize(build_current_plan(read_table(spark, tables_dir, PLAN_LINES)), f"{target}/current")
+    plan, current = build_current_plan(read_table(spark, tables_dir, PLAN_LINES)), read_current(spark, target)
+    version, _ = materialize_table(plan if current is None else merge_plan_delivery(current, plan), target)
+    return read_version(spark, target, version)
 
 
 def build_plan_restatements(lines: DataFrame) -> DataFrame:

@@ -106,7 +106,7 @@ def posting_data_tests(spark: SparkSession, tables_dir: str, history_path: str |
     history_path = history_path or f"{scratch_path(spark, 'posting_data_tests')}/history"
     results = build_posting_data_tests(read_table(spark, tables_dir, POSTINGS),
                                        read_table(spark, tables_dir, STATE_ACCOUNTS))
-    stored = materialize(results, f"{history_path}_run")
+    stored = materialize(results, scratch_path(spark, "posting_data_tests_run"))
     append_test_results(stored, history_path, POSTINGS)
     return stored
 

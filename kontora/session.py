@@ -76,6 +76,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     root = sc.getCheckpointDir()
     if not root:
         configured = sc.getConf().get("spark.checkpoint.dir", None)
+        if not configured and not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir must name a shared folder")
         if not configured:
             configured = tempfile.mkdtemp(prefix="kontora-ckpt-")
         sc.setCheckpointDir(configured)

@@ -22,6 +22,9 @@ PLAN_LINES = "plan_linjer"
 TEST_RESULTS = "test_resultater"
 OBJECTS = "db_objekter"
 
+TABLES = (POSTINGS, STATE_ACCOUNTS, NATURAL_ACCOUNTS, COST_CENTRES, PRODUCTS, TASKS, SHARED, ACCOUNT_STRINGS,
+          JOB_RESPONSES, PLAN_LINES, TEST_RESULTS, OBJECTS)
+
 
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from kontora.operators.history import apply_snapshot
 from kontora.plans.maintenance import (
-    HotColdTable, build_period_aggregate, build_state_account_history, land_raw, refresh_hot_periods_table,
+    HotColdTable, build_period_aggregate, build_state_account_history, land_raw, raw_run_path, refresh_hot_periods_table,
     stage_postings_table,
 )
 from kontora.plans.planning import UPSERT_COLUMNS, build_current_plan, merge_plan_delivery, typed_lines
@@ -20,14 +20,16 @@ from kontora.sources.versions import current_version, read_current
 from .oracle import spark_rows
 
 
-def test_raw_rerun_replaces_the_run_partition(spark, sf_small, scratch):
+def test_raw_rerun_replaces_only_that_run(spark, sf_small, scratch):
     postings = read_table(spark, sf_small, POSTINGS)
     root = os.path.join(scratch, "raw")
     land_raw(postings, root, "run-a")
     land_raw(postings.limit(5), root, "run-b")
     again = land_raw(postings, root, "run-a")
     assert again.count() == postings.count()
-    assert spark.read.parquet(root).where(F.col("load_run_id") == "run-b").count() == 5
+    assert read_current(spark, raw_run_path(root, "run-b")).count() == 5
+    assert land_raw(postings.limit(0), root, "run-a").count() == 0
+    assert read_current(spark, raw_run_path(root, "run-a")).count() == 0
 
 
 def test_stage_switches_only_when_checks_pass(spark, sf_small, scratch):
