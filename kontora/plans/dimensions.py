@@ -7,7 +7,7 @@ The specs below are data: (legacy name, source column) in output order.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import logging
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
@@ -18,12 +18,15 @@ from kontora.functions.keys import code_tail
 from kontora.operators.aggregates import latest_per_key
 from kontora.operators.joins import prune_unused_members, unused_members
 from kontora.operators.relational import filter_code_length, legacy_aliases
+from kontora.plans.planning_files import PLANNING_FILES
 from kontora.session import scratch_path
 from kontora.sources.export import export_csv, export_to_planning
 from kontora.sources.tables import (
     ACCOUNT_STRINGS, COST_CENTRES, NATURAL_ACCOUNTS, PRODUCTS, SHARED, STATE_ACCOUNTS, TASKS, read_table,
 )
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class DimensionExport:
@@ -160,7 +163,8 @@ def dimension_export_rows(spark: SparkSession, tables_dir: str, export_name: str
 def run_dimension_export(spark: SparkSession, tables_dir: str, export_name: str, target: str | None = None) -> DataFrame:
     """Write one dimension export as CSV, publish it, and return its rows."""
     target = target or scratch_path(spark, export_name)
-    return export_to_planning(spark, dimension_export_rows(spark, tables_dir, export_name), target).rows
+    return export_to_planning(spark, dimension_export_rows(spark, tables_dir, export_name), target,
+                              imports=PLANNING_FILES[export_name].imports).rows
 
 
 def dim_accounts_export(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -201,6 +205,7 @@ def dimension_csv_exports(spark: SparkSession, tables_dir: str, target: str | No
             rows = run_dimension_export(spark, tables_dir, name, f"{root}/{name}")
             return name, rows.count()
         except Exception:  # one failed export must not stop the rest
+            log.exception("export %s failed", name)
             return name, None
 
     with ThreadPoolExecutor(max_workers=max_parallel) as pool:
@@ -256,16 +261,6 @@ def account_description_changes(spark: SparkSession, tables_dir: str) -> DataFra
     return build_description_changes(read_table(spark, tables_dir, NATURAL_ACCOUNTS))
 
 
-DIMENSION_JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
-    "dim_accounts_export": dim_accounts_export,
-    "dim_cost_centres_export": dim_cost_centres_export,
-    "dim_products_export": dim_products_export,
-    "dim_tasks_export": dim_tasks_export,
-    "dim_shared_export": dim_shared_export,
-    "dim_state_accounts_export": dim_state_accounts_export,
-}
-
-
 # The code column of each yearly dimension.
 DIMENSION_CODES = (
     ("dim_statsregnskapskonti", "kode"),

@@ -12,6 +12,7 @@ from kontora.functions.text import is_failing_status
 from kontora.session import checkpoint_root, scratch_path
 from kontora.sources.export import materialize
 from kontora.sources.tables import JOB_RESPONSES, PLAN_LINES, POSTINGS, STATE_ACCOUNTS, TEST_RESULTS, read_table
+from kontora.sources.versions import read_if_present
 
 FRESHNESS_AS_OF = dt.datetime(2026, 1, 1)
 WARN_AFTER_HOURS = 24.0
@@ -131,10 +132,8 @@ def mark_alerted(alerts: DataFrame, sent_path: str) -> None:
 
 
 def read_sent(spark: SparkSession, sent_path: str) -> DataFrame | None:
-    try:
-        return spark.read.schema("result_id bigint, alerted_at timestamp").parquet(sent_path)
-    except Exception:  # no alert has been recorded yet
-        return None
+    """The alerts sent so far, or None before the first."""
+    return read_if_present(lambda: spark.read.schema("result_id bigint, alerted_at timestamp").parquet(sent_path))
 
 
 def send_test_alerts(spark: SparkSession, results: DataFrame, sent_path: str, store_path: str) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from kontora.functions.csv import csv_line, header_line
 from kontora.operators.chunks import DEFAULT_CHUNK_SIZE, chunk_payload, ordered_payload
-from kontora.sources.publish import publish_chunks
+from kontora.sources.publish import import_actions, publish_chunks
 
 
 @dataclass
@@ -65,6 +65,7 @@ def export_to_planning(
     target: str,
     chunk_size: int = DEFAULT_CHUNK_SIZE,
     lower_header: bool = True,
+    imports: tuple[dict, ...] = import_actions(),
 ) -> ExportResult:
     """Materialize, write the CSV file and publish the payload under ``target``.
 
@@ -73,15 +74,16 @@ def export_to_planning(
     """
     run = uuid.uuid4().hex[:12]
     rows = materialize(df, f"{target}/rows/{run}")
-    return publish_rows(spark, rows, target, run, chunk_size, lower_header)
+    return publish_rows(spark, rows, target, run, chunk_size, lower_header, imports)
 
 
 def publish_rows(spark: SparkSession, rows: DataFrame, target: str, run: str | None = None,
-                 chunk_size: int = DEFAULT_CHUNK_SIZE, lower_header: bool = True) -> ExportResult:
+                 chunk_size: int = DEFAULT_CHUNK_SIZE, lower_header: bool = True,
+                 imports: tuple[dict, ...] = import_actions()) -> ExportResult:
     """Write stored ``rows`` as the CSV file ``<target>/csv/<run>`` and publish them to ``<target>/published``."""
     run = run or uuid.uuid4().hex[:12]
     lines = rows.select(csv_line(rows).alias("line"))
     payload = ordered_payload(spark, lines, header_line(rows.columns, lower_header))
     csv_path = write_csv_payload(payload, f"{target}/csv/{run}")
-    manifest = publish_chunks(spark, chunk_payload(payload, chunk_size), f"{target}/published")
+    manifest = publish_chunks(spark, chunk_payload(payload, chunk_size), f"{target}/published", imports)
     return ExportResult(rows=rows, csv_path=csv_path, manifest=manifest)

@@ -21,6 +21,7 @@ JOB_RESPONSES = "job_responses"
 PLAN_LINES = "plan_linjer"
 TEST_RESULTS = "test_resultater"
 OBJECTS = "db_objekter"
+INVOICE_LINES = "faktura_leveranser"
 
 TABLES = (POSTINGS, STATE_ACCOUNTS, NATURAL_ACCOUNTS, COST_CENTRES, PRODUCTS, TASKS, SHARED, ACCOUNT_STRINGS,
           JOB_RESPONSES, PLAN_LINES, TEST_RESULTS, OBJECTS)

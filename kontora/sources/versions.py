@@ -14,6 +14,7 @@ import time
 import uuid
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,10 +37,19 @@ def publish_version(spark: SparkSession, root: str, version: str) -> None:
         "append").text(f"{root}/_current")
 
 
-def current_version(spark: SparkSession, root: str) -> str | None:
+def read_if_present(read: Callable[[], DataFrame]) -> DataFrame | None:
+    """What ``read`` returns, or None where its path does not exist; any other error is raised."""
     try:
-        pointers = spark.read.text(f"{root}/_current")
-    except Exception:  # nothing published yet
+        return read()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
+def current_version(spark: SparkSession, root: str) -> str | None:
+    pointers = read_if_present(lambda: spark.read.text(f"{root}/_current"))
+    if pointers is None:
         return None
     latest = pointers.agg(F.max("value")).first()[0]
     return latest.split("\t", 1)[1] if latest else None
