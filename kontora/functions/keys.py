@@ -41,7 +41,3 @@ def code_length(c: Column | str) -> Column:
 def year_start(year: int) -> Column:
     """1 January of ``year`` as a date literal."""
     return F.make_date(F.lit(year), F.lit(1), F.lit(1))
-
-
-def year_of(c: Column | str) -> Column:
-    return F.year(_col(c))

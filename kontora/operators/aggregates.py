@@ -16,15 +16,6 @@ def money_sum(c: Column | str) -> Column:
     return F.sum(col).cast(MONEY_SUM)
 
 
-def group_by_sum(df: DataFrame, keys: Sequence[Column | str], measure: str, alias: str) -> DataFrame:
-    """Sum a measure grouped by every other selected expression.
-
-    Planned as partial and final hash aggregation around one shuffle, so a
-    hot key is combined map-side before it is sent.
-    """
-    return df.groupBy(*keys).agg(money_sum(measure).alias(alias))
-
-
 def latest_per_key(df: DataFrame, keys: Sequence[str], by: Sequence[str]) -> DataFrame:
     """The row with the greatest ``by`` values (compared in order) per key.
 

@@ -10,11 +10,6 @@ from pyspark.sql import functions as F
 from kontora.functions.keys import code_length, year_start
 
 
-def project_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Select a fixed, ordered column list."""
-    return df.select(*[F.col(f"`{c}`") for c in cols])
-
-
 def legacy_aliases(df: DataFrame, aliases: Sequence[tuple[str, str | Callable[[], Column]]]) -> DataFrame:
     """Keep every column and append copies under older names, in order.
 
@@ -28,17 +23,6 @@ def legacy_aliases(df: DataFrame, aliases: Sequence[tuple[str, str | Callable[[]
     return df.select("*", *extra)
 
 
-def constant_column(df: DataFrame, name: str, value, data_type: str = "int") -> DataFrame:
-    return df.withColumn(name, F.lit(value).cast(data_type))
-
-
-def cte_pipeline(df: DataFrame, *steps: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Chain named steps (the DataFrame form of a WITH query)."""
-    for step in steps:
-        df = df.transform(step)
-    return df
-
-
 def filter_posted(df: DataFrame, flag: str = "er_bilagsposteringer") -> DataFrame:
     """Voucher postings only (flag = 1)."""
     return df.where(F.col(flag) == 1)

@@ -33,11 +33,6 @@ def typed_lines(lines: DataFrame) -> DataFrame:
     return valid.withColumn("belop_nok", parse_amount(F.col("belop"))).select(*TYPED_COLUMNS)
 
 
-def quarantined_lines(lines: DataFrame) -> DataFrame:
-    """Invalid lines with their original text and the reason."""
-    return lines.where(~amount_is_valid(F.col("belop"))).withColumn("reason", F.lit(INVALID_AMOUNT))
-
-
 def ingest_plan_lines(lines: DataFrame, target: str) -> tuple[DataFrame, DataFrame]:
     """Land typed lines and the quarantine as two tables under ``target``.
 
@@ -169,24 +164,24 @@ def build_spend_forecast(postings: DataFrame, lines: DataFrame | None = None, hi
     complete quarters before the next one, plus the average
     quarter-over-quarter trend in that window (a least-squares slope over
     the quarters, computed with aggregate sums). Quarters without postings
-    count as zero. When plan lines are given, the latest forecast version's
+    count as zero, so a cost centre without any in the window has a forecast of 0. When plan lines are given, the latest forecast version's
     total for that quarter and cost centre is shown beside it.
     """
     p = distinct_postings(filter_posted(postings), ["kostnadssted", "regnskapsdato", "netto_nok"])
     q_index = (F.year("regnskapsdato") * 4 + F.quarter("regnskapsdato") - 1).alias("q")
     per_q = p.groupBy("kostnadssted", q_index).agg(money_sum("netto_nok").alias("net"))
-    last_q = per_q.agg(F.max("q")).first()[0]
-    if last_q is None:
+    last_day = filter_posted(postings).agg(F.max("regnskapsdato")).first()[0]
+    if last_day is None:
         schema = ("kostnadssted string, quarter string, forecast_nok decimal(28,2), history_quarters int, "
                   "planned_nok decimal(28,2)")
         return postings.sparkSession.createDataFrame([], schema)
-    target_q = last_q + 1
-    window = per_q.where((F.col("q") > target_q - 1 - history_quarters) & (F.col("q") <= target_q - 1))
+    target_q = last_day.year * 4 + (last_day.month - 1) // 3 + 1
+    recent = F.col("q") > target_q - 1 - history_quarters
     # x is the quarter's position in the window (1..n); missing quarters are zeros.
     n = float(history_quarters)
     x = (F.col("q") - (target_q - 1 - history_quarters)).cast("double")
-    y = F.coalesce(F.col("net").cast("double"), F.lit(0.0))
-    sums = window.groupBy("kostnadssted").agg(F.sum(y).alias("sy"), F.sum(x * y).alias("sxy"))
+    y = F.when(recent & F.col("net").isNotNull(), F.col("net").cast("double")).otherwise(0.0)
+    sums = per_q.groupBy("kostnadssted").agg(F.sum(y).alias("sy"), F.sum(x * y).alias("sxy"))
     sx = n * (n + 1) / 2
     sxx = n * (n + 1) * (2 * n + 1) / 6
     slope = (F.lit(n) * F.col("sxy") - F.lit(sx) * F.col("sy")) / F.lit(n * sxx - sx * sx)

@@ -68,6 +68,8 @@ def publish_queries(spark: SparkSession, queries: dict[str, str], target: str, m
 
 def planning_exports_publish(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Publish the ledger export and the six dimension exports, each to its own file with its own imports."""
-    for name in TABLES:
-        read_table(spark, tables_dir, name).createOrReplaceTempView(name)
-    return publish_queries(spark, {name: statement(name) for name in PLANNING_FILES}, target or scratch_path(spark, "planning_exports"))
+    queries = {name: statement(name) for name in PLANNING_FILES}
+    for table in TABLES:
+        if any(table in query for query in queries.values()):
+            read_table(spark, tables_dir, table).createOrReplaceTempView(table)
+    return publish_queries(spark, queries, target or scratch_path(spark, "planning_exports"))

@@ -22,9 +22,11 @@ PLAN_LINES = "plan_linjer"
 TEST_RESULTS = "test_resultater"
 OBJECTS = "db_objekter"
 INVOICE_LINES = "faktura_leveranser"
+ACCOUNT_STRING_YEARS = "kontostreng_ar"
+PLAN_SEGMENTS = "plan_segmenter"
 
 TABLES = (POSTINGS, STATE_ACCOUNTS, NATURAL_ACCOUNTS, COST_CENTRES, PRODUCTS, TASKS, SHARED, ACCOUNT_STRINGS,
-          JOB_RESPONSES, PLAN_LINES, TEST_RESULTS, OBJECTS)
+          JOB_RESPONSES, PLAN_LINES, TEST_RESULTS, OBJECTS, INVOICE_LINES, ACCOUNT_STRING_YEARS, PLAN_SEGMENTS)
 
 
 def table_path(root: str, name: str) -> str:

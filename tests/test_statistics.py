@@ -82,7 +82,8 @@ def test_spend_forecast_matches_least_squares(spark, sf_mid):
     target = int(p.q.max()) + 1
     window = p[(p.q > target - 5) & (p.q <= target - 1)]
     expected = {}
-    for cc, g in window.groupby("kostnadssted"):
+    for cc in p.kostnadssted.unique():
+        g = window[window.kostnadssted == cc]
         y = [g[g.q == q].amt.sum() for q in range(target - 4, target)]
         slope, intercept = np.polyfit([1, 2, 3, 4], y, 1)
         expected[cc] = slope * 5 + intercept
