@@ -1,17 +1,13 @@
-"""Language-model scores from n-gram counts in a log-frequency Bloom filter.
-
-Counts of words and word pairs are gathered from all training text. Each count
-is quantised to a power of two, and an n-gram enters the filter once for each level up to its own;
-its count is read back by probing level after level until one is missing. The
-filter is broadcast, so texts are scored where they are read:
+"""Language-model scores from the exact counts of all words and word pairs of the training text.
 
     P(word | previous) = BLEND * pair / previous + (1 - BLEND) * smoothed word frequency
 
-Pairs seen once don't enter. The filter has a largest size; counts that would not fit leave from the lowest level
-up, which blurs rare n-grams on very large corpora and costs no memory.
+The counts of a large corpus fit no single machine, so they are never gathered. Texts are dealt out to pages of
+bounded size. Each page sends its distinct words and pairs, with their counts in its training texts, to buckets by hash.
+A bucket adds the counts up and returns to each page the totals of what that page asked for,
+so each count is known in full where a text is scored, also those of pairs seen once.
 
-``base_score`` uses words alone, with exact counts: frequent words are looked up in a bounded
-broadcast table, all others meet their counts in a shuffle by word.
+``base_score`` uses words alone.
 
 Defined results: null text has no words but still its end, which counts as a token;
 repeated rows each give a row; without training text every count is 0. Columns other than id and text are ignored.
@@ -20,11 +16,9 @@ repeated rows each give a row; without training text every count is 0. Columns o
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,17 +26,15 @@ from kontora.llm.stored import stored
 from kontora.llm.words import mix, slices, words
 from kontora.sources.tables import read_table
 
-END = np.uint64(0x5851F42D4C957F2D)
+#: Hashes of words are even, those of pairs odd.
+PAIR = np.uint64(1)
+END = np.uint64(0x5851F42D4C957F2C)
 BLEND = 0.4
 SMOOTHING = 0.1
-LEAST_PAIRS = 2
-PROBES = 3
-BITS_PER_ENTRY = 10
-#: The broadcast filter takes up to 64 MiB, the table of frequent words 4 MiB.
-MOST_BITS = 1 << 29
-FREQUENT_WORDS = 1 << 18
-LEVELS = 40
-NGRAMS_HELD = 3_000_000
+PAGE_BYTES = 16 << 20
+LEAST_PAGES = 32
+#: Within its bucket an n-gram is known by the lower 48 bits of its hash; the bucket stands for the upper ones.
+KEY_BYTES = 6
 
 
 def held_out(id_col: str = "doc_id") -> Column:
@@ -55,161 +47,94 @@ def tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     found = words(column)
     rows = found.rows + np.arange(len(found.rows))
     out = np.full(rows[-1], END, np.uint64)
-    out[np.arange(len(found.hashes)) + found.row_of()] = found.hashes
+    out[np.arange(len(found.hashes)) + found.row_of()] = found.hashes & ~PAIR
     # an end also stands before the first word
     before = np.concatenate(([END], out[:-1]))[: len(out)]
-    return out, mix(before * np.uint64(0x9FB21C651E98DF25) + out), rows
+    return out, mix(before * np.uint64(0x9FB21C651E98DF25) + out) | PAIR, rows
 
 
-def _counted(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each distinct key with the sum of its counts."""
-    order = np.argsort(keys)
-    keys, counts = keys[order], counts[order]
-    first = np.flatnonzero(np.concatenate((np.ones(min(1, len(keys)), bool), keys[1:] != keys[:-1])))
-    return keys[first], np.add.reduceat(counts, first) if len(first) else counts
+def _page_tokens(page: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct words and pairs of a page in order; where each word, then each pair, stands among them; the row of each word; tokens per row."""
+    parts = [tokens(part.column("text")) for batch in page.select(["text"]).combine_chunks().to_batches() for part in slices(batch, "text")]
+    sizes = np.concatenate([np.diff(rows) for _, _, rows in parts])
+    found = np.concatenate([single for single, _, _ in parts] + [pair for _, pair, _ in parts])
+    del parts
+    keys, places = np.unique(found, return_inverse=True)
+    return keys, places, np.repeat(np.arange(len(sizes)), sizes), sizes
 
 
-def _levels(counts: np.ndarray) -> np.ndarray:
-    """Level n stands for counts from 2 ** (n - 1)."""
-    return np.frexp(counts.astype(np.float64))[1].astype(np.int64)
+def _narrow(counts: np.ndarray) -> np.ndarray:
+    """Counts in as few bytes as the largest one needs."""
+    return counts.astype(np.min_scalar_type(counts.max(initial=0)))
 
 
-def _bytes(values: list[np.ndarray]) -> pa.Array:
-    return pa.array([v.tobytes() for v in values], pa.binary())
+def _batch(**columns: pa.Array) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
 
 
-def count_ngrams(texts: DataFrame, buckets: int) -> DataFrame:
-    """A row per bucket of hashes: its words and pairs with their counts, and how many filter entries they need by level."""
+def _total_counts(pages: DataFrame, buckets: int) -> DataFrame:
+    """A row per page and bucket: the bucket's tokens and distinct words, and the counts of the page's n-grams in order of their hashes."""
     shift = np.uint64(64 - buckets.bit_length() + 1)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: tuple[list[np.ndarray], list[np.ndarray]] = ([], [])
-
-        def packets() -> Iterator[pa.RecordBatch]:
-            for pairs, values in enumerate(held):
-                keys, counts = np.unique(np.concatenate(values), return_counts=True)
-                cuts = np.searchsorted((keys >> shift).astype(np.int64), np.arange(buckets + 1))
-                full = np.flatnonzero(np.diff(cuts))
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(full, pa.int32()), pa.array(np.full(len(full), bool(pairs))), _bytes([keys[cuts[b]:cuts[b + 1]] for b in full]),
-                    _bytes([counts[cuts[b]:cuts[b + 1]].astype(np.int32) for b in full])], ["bucket", "pairs", "keys", "counts"])
-                values.clear()
-
+    def ask(page: pa.Table) -> pa.Table:
+        keys, places, owner, _ = _page_tokens(page)
+        learnt = ~page["held_out"].to_numpy()[owner]
+        counts = np.bincount(places[np.tile(learnt, 2)], minlength=len(keys))
+        cuts = np.searchsorted((keys >> shift).astype(np.int64), np.arange(buckets + 1))
+        short = keys.view(np.uint8).reshape(-1, 8)[:, :KEY_BYTES]
+        parts = [_narrow(counts[a:b]) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+        # every bucket is asked, if only for its totals
+        return pa.Table.from_batches([_batch(
+            bucket=pa.array(np.arange(buckets), pa.int32()), page=pa.array(np.full(buckets, page["page"][0].as_py()), pa.int64()),
+            keys=pa.array([short[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:], strict=True)], pa.binary()),
+            width=pa.array([c.itemsize for c in parts], pa.int32()), counts=pa.array([c.tobytes() for c in parts], pa.binary()))])
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def replies(bucket: int, asked: list[tuple[int, bytes, int, bytes]]) -> pa.RecordBatch:
+            short = np.frombuffer(b"".join(k for _, k, _, _ in asked), np.uint8).reshape(-1, KEY_BYTES)
+            keys = np.zeros((len(short), 8), np.uint8)
+            keys[:, :KEY_BYTES] = short
+            keys, inverse = np.unique(keys.view(np.uint64).ravel(), return_inverse=True)
+            totals = np.bincount(inverse, np.concatenate([np.frombuffer(c, f"u{w}") for _, _, w, c in asked]), len(keys)).astype(np.int64)
+            of_words = totals[keys & PAIR == 0]
+            cuts = np.cumsum([len(k) // KEY_BYTES for _, k, _, _ in asked])[:-1]
+            found = [_narrow(c) for c in np.split(totals[inverse], cuts)]
+            n = len(asked)
+            return _batch(page=pa.array([p for p, *_ in asked], pa.int64()), bucket=pa.array(np.full(n, bucket), pa.int32()),
+                          n_tokens=pa.array(np.full(n, of_words.sum()), pa.int64()), n_types=pa.array(np.full(n, (of_words > 0).sum()), pa.int64()),
+                          width=pa.array([c.itemsize for c in found], pa.int32()), counts=pa.array([c.tobytes() for c in found], pa.binary()))
+
+        current, asked = None, []
         for batch in batches:
-            for part in slices(batch, "text"):
-                single, pair, _ = tokens(part.column("text"))
-                held[0].append(single)
-                held[1].append(pair)
-                if sum(map(len, held[0])) > NGRAMS_HELD:
-                    yield from packets()
-        if held[0]:
-            yield from packets()
-
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def whole(bucket: int, held: tuple[list, list]) -> pa.RecordBatch:
-            (single, counts), (pair, pair_counts) = (
-                _counted(np.frombuffer(b"".join(k for k, _ in x), np.uint64), np.frombuffer(b"".join(c for _, c in x), np.int32).astype(np.int64)) for x in held)
-            often = pair_counts >= LEAST_PAIRS
-            pair, pair_counts = pair[often], pair_counts[often]
-            levels = np.bincount(_levels(np.concatenate((counts, pair_counts))), minlength=LEVELS)
-            return pa.RecordBatch.from_arrays([
-                pa.array([bucket], pa.int32()), pa.array([int(counts.sum())], pa.int64()), pa.array([len(counts)], pa.int64()),
-                pa.array([levels.tolist()], pa.list_(pa.int64())), *(_bytes([x]) for x in (single, counts, pair, pair_counts))],
-                ["bucket", "n_tokens", "n_types", "levels", "words", "word_counts", "pairs", "pair_counts"])
-
-        current, held = None, ([], [])
-        for batch in batches:
-            for bucket, pairs, keys, counts in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                if bucket != current and current is not None:
-                    yield whole(current, held)
-                    held = ([], [])
+            for bucket, *request in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                if bucket != current and asked:
+                    yield replies(current, asked)
+                    asked = []
                 current = bucket
-                held[pairs].append((keys, counts))
-        if current is not None:
-            yield whole(current, held)
+                asked.append(request)
+        if asked:
+            yield replies(current, asked)
 
-    sent = texts.select(F.col("text")).mapInArrow(count, "bucket int, pairs boolean, keys binary, counts binary")
+    sent = pages.groupBy("page").applyInArrow(ask, "bucket int, page long, keys binary, width int, counts binary")
     return sent.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(
-        merge, "bucket int, n_tokens long, n_types long, levels array<long>, words binary, word_counts binary, pairs binary, pair_counts binary")
-
-
-def _places(keys: np.ndarray, level: int, bits: int) -> np.ndarray:
-    """Positions of n-grams at a level within their bucket's part of the filter."""
-    spread = mix(keys + np.uint64(level * 0xA0761D6478BD642F & 0xFFFFFFFFFFFFFFFF))
-    step = (spread >> np.uint64(32)) | np.uint64(1)
-    low = spread & np.uint64(0xFFFFFFFF)
-    return np.stack([(low + np.uint64(i) * step) % np.uint64(bits) for i in range(PROBES)]).astype(np.int64)
-
-
-@dataclass
-class NgramModel:
-    """The filter, one row of bytes per bucket, with the totals that smoothing needs and the frequent words."""
-
-    filter: np.ndarray
-    least_level: int
-    n_tokens: int
-    n_types: int
-    frequent: np.ndarray
-    frequent_counts: np.ndarray
-
-    def counts(self, keys: np.ndarray) -> np.ndarray:
-        """Quantised counts, read by probing level after level."""
-        buckets, width = self.filter.shape
-        row = (keys >> np.uint64(64 - buckets.bit_length() + 1)).astype(np.int64) * width if buckets > 1 else np.zeros(len(keys), np.int64)
-        flat, level = self.filter.reshape(-1), np.zeros(len(keys), np.int64)
-        open_ = np.arange(len(keys))
-        for n in range(self.least_level, LEVELS):
-            at = _places(keys[open_], n, width * 8)
-            found = ((flat[row[open_] + (at >> 3)] >> (at & 7).astype(np.uint8)) & 1).all(axis=0)
-            open_ = open_[found]
-            if not len(open_):
-                break
-            level[open_] = n
-        # the middle of each level's counts; a level of 1 is a count of 1
-        return np.where(level > 1, 1.5 * 2.0 ** (level - 1), level)
-
-    def log_probabilities(self, single: np.ndarray, pair: np.ndarray) -> np.ndarray:
-        """log10 of the probability of each token after the one before it."""
-        kinds, inverse = np.unique(single, return_inverse=True)
-        alone = self.counts(kinds)[inverse]
-        before = np.concatenate((self.counts(np.array([END])), alone[:-1]))[: len(alone)]
-        pairs, inverse = np.unique(pair, return_inverse=True)
-        together = np.minimum(self.counts(pairs)[inverse], before)
-        frequency = np.minimum((alone + SMOOTHING) / (self.n_tokens + SMOOTHING * (self.n_types + 1)), 1.0)
-        return np.log10(np.where(before > 0, BLEND * together / np.maximum(before, 1) + (1 - BLEND) * frequency, frequency))
-
-
-def build_model(counted: DataFrame, buckets: int) -> NgramModel:
-    """Fill the filter bucket by bucket on the workers and gather it, with its size bounded beforehand."""
-    totals = counted.agg(F.sum("n_tokens").alias("n"), F.sum("n_types").alias("v"), *(F.sum(F.col("levels")[i]).alias(f"l{i}") for i in range(LEVELS))).first()
-    at_level = np.array([totals[f"l{i}"] or 0 for i in range(LEVELS)])
-    reach = np.cumsum(at_level[::-1])[::-1]
-    # An n-gram of level n has an entry at each level from the least one to n.
-    least = next(n for n in range(1, LEVELS) if n == LEVELS - 1 or reach[n:].sum() * BITS_PER_ENTRY <= MOST_BITS)
-    width = max(8, int(reach[least:].sum() * BITS_PER_ENTRY / buckets / 8 * 1.1))
-    most = FREQUENT_WORDS // buckets
-
-    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for bucket, single, counts, pair, pair_counts in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                single, pair = np.frombuffer(single, np.uint64), np.frombuffer(pair, np.uint64)
-                counts, pair_counts = np.frombuffer(counts, np.int64), np.frombuffer(pair_counts, np.int64)
-                keys, levels = np.concatenate((single, pair)), _levels(np.concatenate((counts, pair_counts)))
-                bits = np.zeros(width * 8, bool)
-                for n in range(least, int(levels.max(initial=0)) + 1):
-                    bits[_places(keys[levels >= n], n, len(bits)).ravel()] = True
-                top = np.sort(np.argsort(-counts, kind="stable")[:most])
-                yield pa.RecordBatch.from_arrays([pa.array([bucket], pa.int32()), *(_bytes([x]) for x in (np.packbits(bits, bitorder="little"), single[top], counts[top]))],
-                                                 ["bucket", "bits", "top", "top_counts"])
-
-    rows = sorted(counted.select("bucket", "words", "word_counts", "pairs", "pair_counts")
-                  .mapInArrow(fill, "bucket int, bits binary, top binary, top_counts binary").toLocalIterator(), key=lambda r: r["bucket"])
-    table = np.zeros((buckets, width), np.uint8)
-    for r in rows:
-        table[r["bucket"]] = np.frombuffer(r["bits"], np.uint8)
-    # buckets follow the upper bits of the hashes, so the words are in order
-    return NgramModel(table, least, totals["n"] or 0, totals["v"] or 0, np.frombuffer(b"".join(r["top"] for r in rows), np.uint64),
-                      np.frombuffer(b"".join(r["top_counts"] for r in rows), np.int64))
+        answer, "page long, bucket int, n_tokens long, n_types long, width int, counts binary")
+
+
+def _score_page(page: pa.Table, replies: pa.Table) -> pa.Table:
+    """Scores of the texts of one page, given the total counts of all its words and pairs."""
+    replies = replies.sort_by("bucket")
+    n_tokens, n_types = (int(replies[c].to_numpy().sum()) for c in ("n_tokens", "n_types"))
+    counts = np.concatenate([np.frombuffer(c, f"u{w}").astype(np.int64) for c, w in zip(replies["counts"].to_pylist(), replies["width"].to_pylist(), strict=True)])
+    keys, places, owner, sizes = _page_tokens(page)
+    alone, together = np.split(counts[places], 2)
+    before = np.concatenate((counts[np.searchsorted(keys, [END])], alone[:-1]))
+    frequency = (alone + SMOOTHING) / (n_tokens + SMOOTHING * (n_types + 1))
+    blended = np.where(before > 0, BLEND * together / np.maximum(before, 1) + (1 - BLEND) * frequency, frequency)
+    n = page.num_rows
+    return pa.Table.from_batches([_batch(
+        doc_id=page["doc_id"].combine_chunks(), held_out=page["held_out"].combine_chunks(), n_tokens=pa.array(sizes, pa.int64()),
+        n_known=pa.array(np.bincount(owner, alone > 0, n).astype(np.int64)), train_tokens=pa.array(np.full(n, n_tokens), pa.int64()),
+        base_score=pa.array(np.bincount(owner, np.log10(frequency), n)), score=pa.array(np.bincount(owner, np.log10(blended), n)))])
 
 
 def score_texts(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", training: Column | None = None) -> DataFrame:
@@ -217,73 +142,15 @@ def score_texts(documents: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
     ``training`` picks the documents to learn from; by default all that aren't ``held_out``.
     """
-    spark = documents.sparkSession
-    out = held_out(id_col) if training is None else ~training
+    out = held_out(id_col) if training is None else ~F.coalesce(training, F.lit(False))
     rows = documents.select(F.col(id_col).cast("long").alias("doc_id"), out.alias("held_out"), F.col(text_col).cast("string").alias("text"))
-    buckets = 1 << max(4, min(16, (documents.count() // 1000).bit_length()))
-    counted = stored(count_ngrams(rows.filter(~F.col("held_out")), buckets), "ngram-counts")
-    model = build_model(counted, buckets)
-    shared = spark.sparkContext.broadcast(model)
-    shift = np.uint64(64 - buckets.bit_length() + 1)
-    total = np.log10(model.n_tokens + SMOOTHING * (model.n_types + 1))
-    columns = ["bucket", "keys", "values", "row", "doc_id", "held_out", "n_tokens", "n_known", "base", "score"]
-    kinds = [pa.int32(), pa.binary(), pa.binary(), pa.int64(), pa.int64(), pa.bool_(), pa.int64(), pa.int64(), pa.float64(), pa.float64()]
-
-    def batch_of(n: int, **given: pa.Array) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([given[c] if c in given else pa.nulls(n, k) for c, k in zip(columns, kinds, strict=True)], columns)
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
-        number = TaskContext.get().partitionId() << 36
-        for batch in batches:
-            for part in slices(batch, "text"):
-                single, pair, begins = tokens(part.column("text"))
-                n = part.num_rows
-                owner = np.repeat(np.arange(n), np.diff(begins))
-                place = np.minimum(np.searchsorted(model.frequent, single), max(0, len(model.frequent) - 1))
-                known = model.frequent[place] == single if len(model.frequent) else np.zeros(len(single), bool)
-                base = np.bincount(owner[known], np.log10(model.frequent_counts[place[known]] + SMOOTHING) - total, n) if known.any() else np.zeros(n)
-                yield batch_of(n, bucket=pa.array((number + np.arange(n)) % buckets, pa.int32()), row=pa.array(number + np.arange(n)), doc_id=part.column("doc_id"), held_out=part.column("held_out"),
-                               n_tokens=pa.array(np.diff(begins)), n_known=pa.array(np.bincount(owner[known], minlength=n)), base=pa.array(base),
-                               score=pa.array(np.bincount(owner, model.log_probabilities(single, pair), n)))
-                # All other words go to where their counts are.
-                rare, at = single[~known], number + owner[~known]
-                order = np.argsort(rare)
-                rare, at = rare[order], at[order]
-                cuts = np.searchsorted((rare >> shift).astype(np.int64), np.arange(buckets + 1))
-                full = np.flatnonzero(np.diff(cuts))
-                yield batch_of(len(full), bucket=pa.array(full, pa.int32()), keys=_bytes([rare[cuts[b]:cuts[b + 1]] for b in full]), values=_bytes([at[cuts[b]:cuts[b + 1]] for b in full]))
-                number += n
-
-    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, keys, counts = None, np.zeros(0, np.uint64), np.zeros(0, np.int64)
-        for batch in batches:
-            ready = batch.filter(batch.column("n_tokens").is_valid())
-            if ready.num_rows:
-                yield ready.select(columns[3:])
-            packed = batch.filter(batch.column("keys").is_valid())
-            for i, (bucket, row) in enumerate(zip(packed.column("bucket").to_pylist(), packed.column("row").to_pylist(), strict=True)):
-                own, values = np.frombuffer(packed.column("keys")[i].as_py(), np.uint64), np.frombuffer(packed.column("values")[i].as_py(), np.int64)
-                if row is not None:  # the counts of a bucket come before its words
-                    current, keys, counts = bucket, own, values
-                    continue
-                if bucket != current:
-                    current, keys, counts = bucket, keys[:0], counts[:0]
-                place = np.minimum(np.searchsorted(keys, own), max(0, len(keys) - 1))
-                known = keys[place] == own if len(keys) else np.zeros(len(own), bool)
-                count = np.zeros(len(own))
-                count[known] = counts[place[known]]
-                to, inverse = np.unique(values, return_inverse=True)
-                yield batch_of(len(to), row=pa.array(to), n_tokens=pa.array(np.zeros(len(to), np.int64)), n_known=pa.array(np.bincount(inverse, known, len(to)).astype(np.int64)),
-                               base=pa.array(np.bincount(inverse, np.log10(count + SMOOTHING) - total, len(to))), score=pa.array(np.zeros(len(to)))).select(columns[3:])
-
-    schema = "row long, doc_id long, held_out boolean, n_tokens long, n_known long, base double, score double"
-    sent = rows.mapInArrow(score, f"bucket int, keys binary, values binary, {schema}")
-    counts = counted.select("bucket", F.col("words").alias("keys"), F.col("word_counts").alias("values"), F.lit(-1).cast("long").alias("row"))
-    met = sent.unionByName(counts, allowMissingColumns=True).repartition("bucket").sortWithinPartitions("bucket", F.col("row").asc_nulls_last())
-    summed = met.mapInArrow(look_up, schema).groupBy("row").agg(
-        F.max("doc_id").alias("doc_id"), F.max("held_out").alias("held_out"), *(F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base", "score")))
-    return summed.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(model.n_tokens).cast("long").alias("train_tokens"), F.col("base").alias("base_score"), "score")
+    size = rows.agg(F.count(F.lit(1)).alias("rows"), F.sum(F.octet_length("text")).alias("bytes")).first()
+    buckets = 1 << max(4, min(16, (size["rows"] // 1000).bit_length()))
+    n_pages = max(LEAST_PAGES, (size["bytes"] or 0) // PAGE_BYTES)
+    # Stored, as the pages are read twice and must hold the same rows each time.
+    pages = stored(rows.withColumn("page", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(n_pages).cast("long"))), "pages").repartition("page")
+    return pages.groupBy("page").cogroup(_total_counts(pages, buckets).groupBy("page")).applyInArrow(
+        _score_page, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
 
 def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

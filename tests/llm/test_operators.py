@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
+from itertools import pairwise
+from math import log10
 
 import pytest
 
@@ -119,6 +122,22 @@ def test_scores_count_all_training_words(documents):
     assert got[4].n_tokens == 1 and all(r.score < 0 for r in got.values())
 
 
+def test_scores_equal_brute_force_over_all_counts(documents):
+    got = {r.doc_id: r for r in lm_scoring.score_texts(documents).collect()}
+    texts = {i: ["", *(t or "").lower().split(), ""] for i, t, _ in ROWS}
+    learnt = [t for i, t in texts.items() if not got[i].held_out]
+    alone = Counter(w for t in learnt for w in t[1:])
+    pairs = Counter(p for t in learnt for p in pairwise(t))
+    whole = alone.total() + lm_scoring.SMOOTHING * (len(alone) + 1)
+    for i, text in texts.items():
+        score = 0.0
+        for before, word in pairwise(text):
+            frequency = (alone[word] + lm_scoring.SMOOTHING) / whole
+            score += log10(lm_scoring.BLEND * pairs[before, word] / alone[before] + (1 - lm_scoring.BLEND) * frequency if alone[before] else frequency)
+        assert got[i].score == pytest.approx(score)
+        assert got[i].n_known == sum(alone[w] > 0 for w in text[1:])
+
+
 def test_empty_tables_give_empty_results(documents):
     none = documents.limit(0)
     for report in (exact_dedup.duplicate_groups, ngram_join.link_documents, mixing.mix_report, substring_dedup.remove_repeats, lm_scoring.score_texts, secret_scan.find_secrets):
