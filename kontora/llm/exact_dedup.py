@@ -33,14 +33,16 @@ MOST_BITS = 1 << 28
 SLICE_BITS = 1 << 16
 
 
+def _digests(texts: pa.Array) -> pa.Array:
+    return pa.array([hashlib.sha256((t.as_py() or b"").lower()).hexdigest() for t in texts.cast(pa.binary())], pa.string())
+
+
 def text_digests(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: ``doc_id`` and ``text_sha256`` of the text in UTF-8 with A-Z in lower case."""
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column(1).cast(pa.binary())
-            hashes = [hashlib.sha256((t.as_py() or b"").lower()).hexdigest() for t in texts]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(hashes, pa.string())], ["doc_id", "text_sha256"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), _digests(batch.column(1))], ["doc_id", "text_sha256"])
 
     rows = documents.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     return rows.mapInArrow(digest, "doc_id long, text_sha256 string")
@@ -117,9 +119,14 @@ def duplicate_groups(documents: DataFrame, id_col: str = "doc_id", text_col: str
 
 def drop_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents without those whose text another document with a larger id has; columns stay as they are."""
-    gone = duplicate_groups(documents, id_col, text_col).filter(~F.col("kept")).select(F.col("doc_id").alias("_gone"))
-    gone = stored(gone.distinct(), "duplicate-ids")
-    return documents.join(gone, F.col(id_col).cast("long").eqNullSafe(F.col("_gone")), "left_anti")
+    # Ids may be null or repeat, so a row is known by its id and text together.
+    own = max(documents.columns, key=len) + "_sha256"
+    gone = duplicate_groups(documents, id_col, text_col).filter(~F.col("kept")).select(F.col("doc_id").alias(f"{own}_id"), F.col("text_sha256").alias(f"{own}_gone"))
+    gone = stored(gone.distinct(), "duplicate-rows")
+    digest = F.arrow_udf(_digests, "string")
+    hashed = documents.withColumn(own, digest(F.col(text_col).cast("string")))
+    same = F.col(id_col).cast("long").eqNullSafe(F.col(f"{own}_id")) & (F.col(own) == F.col(f"{own}_gone"))
+    return hashed.join(gone, same, "left_anti").drop(own)
 
 
 def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

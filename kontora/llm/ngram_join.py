@@ -15,8 +15,8 @@ pairs that are connected already are not compared again, so large groups of near
 copies cost one comparison per document.
 
 Defined results: null text, and text without words, has an empty set and no links;
-fewer words than a shingle make one shingle. Rows that repeat an id are one
-document. A null id counts as the least one. Other columns are ignored by
+fewer words than a shingle make one shingle. Each row is a document of its own, also
+if its id is null or repeats. A null id counts as the least one. Other columns are ignored by
 ``link_documents`` and returned unchanged by ``keep_one_each``.
 """
 
@@ -33,11 +33,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kontora.llm.components import connected_components
+from kontora.llm.row_keys import NO_ID, with_row_keys
 from kontora.llm.stored import stored
 from kontora.llm.words import mix, shingles, slices, words
 from kontora.sources.tables import read_table
 
-NO_ID = -(1 << 63)
 #: Coordinates of the points in the tree, and points on a page.
 COORDINATES = 32
 PAGE = 64
@@ -328,8 +328,18 @@ class CountTree:
 
 def link_documents(documents: DataFrame, similarity: Similarity = Similarity(), id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per document: ``doc_id``, ``n_shingles`` and ``component_id``, the least id that links lead to."""
-    rows = documents.select(F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID)).alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-    buckets = 1 << max(4, min(16, (documents.count() // 1000).bit_length()))
+    keyed, key, are_ids = with_row_keys(documents, id_col, text_col)
+    linked = _link_rows(keyed.select(F.col(key).alias("doc_id"), F.col(text_col).cast("string").alias("text")), similarity)
+    if are_ids:
+        return linked.select(F.nullif("doc_id", F.lit(NO_ID)).alias("doc_id"), "n_shingles", F.nullif("component_id", F.lit(NO_ID)).alias("component_id"))
+    ids = keyed.select(F.col(key).alias("key"), F.col(id_col).cast("long").alias("id"))
+    own, least = ids.toDF("doc_id", "own"), ids.toDF("component_id", "least")
+    return linked.join(own, "doc_id").join(least, "component_id").select(F.col("own").alias("doc_id"), "n_shingles", F.col("least").alias("component_id"))
+
+
+def _link_rows(rows: DataFrame, similarity: Similarity) -> DataFrame:
+    """``link_documents`` for rows (doc_id, text) whose ids are all different and not null."""
+    buckets = 1 << max(4, min(16, (rows.count() // 1000).bit_length()))
     met = stored(_meet(rows, similarity, buckets), "shared-shingles")
     known = met.filter("n_shingles is not null").drop("other")
     first = stored(known.filter("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("first")), "distinct-sets")
@@ -353,12 +363,12 @@ def link_documents(documents: DataFrame, similarity: Similarity = Similarity(),
         if current is not None:
             yield _result(tree)
 
-    sizes = known.select(F.col("doc_id").alias("vertex"), "n_shingles").groupBy("vertex").agg(F.max("n_shingles").alias("n_shingles"))
-    texts = (rows.join(open_.join(sizes, "vertex"), F.col("doc_id") == F.col("vertex")).dropDuplicates(["doc_id"])
+    sizes = known.select(F.col("doc_id").alias("vertex"), "n_shingles")
+    texts = (rows.join(open_.join(sizes, "vertex"), F.col("doc_id") == F.col("vertex"))
              .select("component", "n_shingles", "doc_id", "text").repartition("component").sortWithinPartitions("component", "n_shingles", "doc_id"))
     linked = stored(texts.mapInArrow(verify, "first long, linked long"), "verified-links")
     named = known.join(first, "digest", "left").join(linked, "first", "left")
-    return named.select(F.nullif("doc_id", F.lit(NO_ID)).alias("doc_id"), "n_shingles", F.nullif(F.coalesce("linked", "first", "doc_id"), F.lit(NO_ID)).alias("component_id"))
+    return named.select("doc_id", "n_shingles", F.coalesce("linked", "first", "doc_id").alias("component_id"))
 
 
 def _result(tree: CountTree) -> pa.RecordBatch:
@@ -368,8 +378,10 @@ def _result(tree: CountTree) -> pa.RecordBatch:
 
 def keep_one_each(documents: DataFrame, similarity: Similarity = Similarity(), id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents with one, that with the least id, of each group of linked ones; columns stay as they are."""
-    gone = stored(link_documents(documents, similarity, id_col, text_col).filter("component_id <> doc_id").select(F.col("doc_id").alias("_gone")), "near-duplicates")
-    return documents.join(gone, F.col(id_col) == F.col("_gone"), "left_anti")
+    keyed, key, _ = with_row_keys(documents, id_col, text_col)
+    linked = _link_rows(keyed.select(F.col(key).alias("doc_id"), F.col(text_col).cast("string").alias("text")), similarity)
+    gone = stored(linked.filter("component_id <> doc_id").select(F.col("doc_id").alias(f"{key}_gone")), "near-duplicates")
+    return keyed.join(gone, F.col(key) == F.col(f"{key}_gone"), "left_anti").drop(key)
 
 
 def near_duplicate_components(spark: SparkSession, tables_dir: str) -> DataFrame:

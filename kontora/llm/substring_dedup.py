@@ -14,8 +14,8 @@ it: equal strings have equal names, and neighbours mostly share one.
 3. There a suffix array of all starts gives, through previous and next smaller positions, the starts
    with an earlier match.
 
-Defined results: null text is empty; matches never cross documents; ids are
-expected to be unique, rows that repeat one are cut at the same places; a null id
+Defined results: null text is empty; matches never cross documents; each row is a
+document of its own, also if its id is null or repeats; a null id
 orders before all others. Columns other than id and text are ignored.
 """
 
@@ -28,6 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kontora.llm.row_keys import with_row_keys
 from kontora.llm.stored import stored
 from kontora.llm.suffixes import dense_ranks, has_earlier, suffix_array
 from kontora.llm.words import mix, powers, slices, text_bytes
@@ -38,7 +39,6 @@ LENGTH = 100
 GRAM = 24
 #: The hash takes the upper bits of a name while it is looked for, the place the lower ones.
 PLACE_BITS = 20
-NO_ID = -(1 << 63)
 NAMES_HELD = 2_000_000
 BYTES_HELD = 6 << 20
 _BASE = 0xD1342543DE82EF95
@@ -303,9 +303,10 @@ def _joined(held: list[Stretches]) -> Stretches:
 
 def remove_repeats(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per document: ``doc_id``, ``kept`` (the remaining bytes), ``n_bytes``, ``n_removed`` and ``n_spans``."""
-    rows = documents.select(F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID)).alias("doc_id"), F.col(text_col).cast("string").alias("text"))
+    keyed, key, _ = with_row_keys(documents, id_col, text_col)
+    rows = keyed.select(F.col(key).alias("doc_id"), F.col(id_col).cast("long").alias("own_id"), F.col(text_col).cast("string").alias("text"))
     buckets = 1 << max(5, min(16, (documents.count() // 1000).bit_length()))
-    names = stored(_repeated_names(rows, buckets).groupBy("doc_id").agg(F.collect_set("name").alias("names")), "repeated-names")
+    names = stored(_repeated_names(rows.drop("own_id"), buckets).groupBy("doc_id").agg(F.collect_set("name").alias("names")), "repeated-names")
     # Both joins below read the same shuffle of the texts.
     dealt = rows.repartition("doc_id")
     spans = _repeats(dealt.join(names, "doc_id"), buckets).groupBy("doc_id").agg(F.collect_list(F.struct("begin", "end")).alias("spans"))
@@ -323,11 +324,10 @@ def remove_repeats(documents: DataFrame, id_col: str = "doc_id", text_col: str =
                     removed += max(0, end - max(begin, last))
                     last = max(last, end)
                 out.append((b"".join(kept) + text[last:], len(text), removed, runs))
-            yield _batch(doc_id=batch.column("doc_id"), kept=pa.array([o[0] for o in out], pa.binary()),
+            yield _batch(doc_id=batch.column("own_id"), kept=pa.array([o[0] for o in out], pa.binary()),
                          **{c: pa.array([o[i] for o in out], pa.int64()) for i, c in enumerate(("n_bytes", "n_removed", "n_spans"), 1)})
 
-    cleaned = dealt.join(spans, "doc_id", "left").mapInArrow(cut, "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long")
-    return cleaned.withColumn("doc_id", F.nullif("doc_id", F.lit(NO_ID)))
+    return dealt.join(spans, "doc_id", "left").mapInArrow(cut, "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long")
 
 
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -37,6 +37,17 @@ def test_largest_id_of_equal_texts_stays(documents):
     assert left.columns == documents.columns and {r.doc_id for r in left.collect()} == {2, 3, 5, 6, 7, 9, 10}
 
 
+def test_rows_with_null_or_repeated_ids_stay_apart(spark):
+    a, b, c, d = (sentence(i, 60) for i in range(20, 24))
+    rows = [(None, a), (None, b), (7, c), (7, d), (9, a), (9, c)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {tuple(r) for r in exact_dedup.drop_duplicates(table).collect()} == {(None, b), (7, d), (9, a), (9, c)}
+    assert {tuple(r) for r in ngram_join.keep_one_each(table).collect()} == {(None, a), (None, b), (7, c), (7, d)}
+    assert Counter((r.doc_id, r.component_id) for r in ngram_join.link_documents(table).collect()) == {(None, None): 2, (7, 7): 2, (9, None): 1, (9, 7): 1}
+    kept = Counter((r.doc_id, bytes(r.kept).decode()) for r in substring_dedup.remove_repeats(table).collect())
+    assert kept == {(None, a): 1, (None, b): 1, (7, c): 1, (7, d): 1, (9, ""): 2}
+
+
 def test_near_copies_are_linked(documents):
     got = {r.doc_id: r.component_id for r in ngram_join.link_documents(documents).collect()}
     assert got == {1: 1, 2: 1, 3: 1, 4: 4, 5: 5, 6: 6, 7: 7, 8: 8, 9: 8, 10: 10}
