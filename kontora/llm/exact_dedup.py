@@ -3,13 +3,14 @@
 The first pass hashes each normalised text once and fills a Bloom filter whose
 positions remember whether one or several rows set them. The second pass
 probes it: a text all of whose positions were set several times may be
-repeated. Only the digests of those rows are shuffled and compared; all other
-rows pass straight through.
+repeated. Only those rows are shuffled and compared; all other rows pass
+straight through. Each task reduces its possible repeats to one row per text before
+the shuffle, so a text that a third of all rows share is no burden.
 
 Defined results: null text counts as empty; texts are equal when identical
-after lower-casing A-Z; the row with the largest id of each group stays. Rows
-that repeat both id and text stand for one document and stay or go together. A
-null id orders before all others. Columns other than id and text are ignored by
+after lower-casing A-Z; the row with the largest id of each group stays, and one
+of the rows that repeat both that id and the text. A null id orders before all
+others. Columns other than id and text are ignored by
 ``duplicate_groups`` and returned unchanged by ``drop_duplicates``.
 """
 
@@ -18,20 +19,16 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kontora.llm.bloom import digest_hashes, fill_filter
+from kontora.llm.row_keys import NO_ID
 from kontora.llm.stored import stored
 from kontora.sources.tables import read_table
 
-PROBES = 4
-BITS_PER_ROW = 16
-#: The broadcast filter never exceeds 32 MiB. A fuller filter lets more digests through to the shuffle, never fewer.
-MOST_BITS = 1 << 28
-SLICE_BITS = 1 << 16
-
 
 def _digests(texts: pa.Array) -> pa.Array:
     return pa.array([hashlib.sha256((t.as_py() or b"").lower()).hexdigest() for t in texts.cast(pa.binary())], pa.string())
@@ -48,85 +45,46 @@ def text_digests(documents: DataFrame, id_col: str = "doc_id", text_col: str = "
     return rows.mapInArrow(digest, "doc_id long, text_sha256 string")
 
 
-def _positions(digests: pa.Array, bits: int) -> np.ndarray:
-    """The filter positions of each digest, one row of ``PROBES`` positions per digest."""
-    heads = bytes.fromhex("".join(d[: 8 * PROBES] for d in digests.to_pylist()))
-    return np.frombuffer(heads, ">u4").reshape(-1, PROBES).astype(np.int64) % bits
-
-
-def repeated_filter(digests: DataFrame) -> tuple[bytes, int]:
-    """A bit for each filter position that several rows have set."""
-    bits = SLICE_BITS
-    rows = digests.count()
-    while bits < min(MOST_BITS, rows * BITS_PER_ROW):
-        bits *= 2
-
-    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            # a row counts once at each of its positions
-            at = np.sort(_positions(batch.column("text_sha256"), bits), axis=1)
-            new = np.concatenate((np.ones((len(at), 1), bool), at[:, 1:] != at[:, :-1]), axis=1)
-            found, times = np.unique(at[new], return_counts=True)
-            cuts = np.searchsorted(found, np.arange(0, bits + 1, SLICE_BITS))
-            full = np.flatnonzero(np.diff(cuts))
-            yield pa.RecordBatch.from_arrays([
-                pa.array(full, pa.int32()),
-                pa.array([(found[cuts[i]:cuts[i + 1]] % SLICE_BITS).astype(np.uint16).tobytes() for i in full], pa.binary()),
-                pa.array([np.packbits(times[cuts[i]:cuts[i + 1]] > 1).tobytes() for i in full], pa.binary()),
-            ], ["slice", "positions", "several"])
-
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for number, positions, several in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                counts = seen.setdefault(number, np.zeros(SLICE_BITS, np.uint8))
-                at = np.frombuffer(positions, np.uint16)
-                counts[at] = np.minimum(counts[at] + 1 + np.unpackbits(np.frombuffer(several, np.uint8), count=len(at)), 2)
-        yield pa.RecordBatch.from_arrays([pa.array(list(seen), pa.int32()),
-                                          pa.array([np.packbits(c > 1).tobytes() for c in seen.values()], pa.binary())], ["slice", "bits"])
-
-    parts = digests.mapInArrow(fill, "slice int, positions binary, several binary").repartition("slice")
-    whole = np.zeros((bits // SLICE_BITS, SLICE_BITS // 8), np.uint8)
-    for part in parts.mapInArrow(merge, "slice int, bits binary").toLocalIterator():
-        whole[part["slice"]] = np.frombuffer(part["bits"], np.uint8)
-    return whole.tobytes(), bits
+def _order(id_: Column) -> Column:
+    return F.coalesce(id_, F.lit(NO_ID))
 
 
 def duplicate_groups(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per document: ``doc_id``, ``keep_id``, ``group_size``, ``kept``, ``text_sha256``."""
-    spark = documents.sparkSession
-    digests = stored(text_digests(documents, id_col, text_col), "text-digests")
-    packed, bits = repeated_filter(digests)
-    shared = spark.sparkContext.broadcast(packed)
+    # Stored with a number for each row, by which rows that repeat id and text are told apart.
+    digests = stored(text_digests(documents, id_col, text_col).withColumn("row", F.monotonically_increasing_id()), "text-digests")
+    shared = documents.sparkSession.sparkContext.broadcast(fill_filter(digests.select("text_sha256"), digest_hashes, times=2))
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = np.frombuffer(shared.value, np.uint8)
         for batch in batches:
-            at = _positions(batch.column("text_sha256"), bits)
-            hit = (table[at >> 3] >> (7 - (at & 7)).astype(np.uint8)) & 1
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(hit.all(axis=1))], [*batch.schema.names, "maybe"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(shared.value.holds(batch.column("text_sha256")))], [*batch.schema.names, "maybe"])
 
-    probed = stored(digests.mapInArrow(probe, "doc_id long, text_sha256 string, maybe boolean"), "probed-digests")
+    probed = stored(digests.mapInArrow(probe, "doc_id long, text_sha256 string, row long, maybe boolean"), "probed-digests")
     alone = probed.filter(~F.col("maybe")).select(
         "doc_id", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), F.lit(True).alias("kept"), "text_sha256")
     maybe = probed.filter("maybe").drop("maybe")
     # Stored first, so that the join below has a plain shuffle on both sides and a hot text can be split.
-    groups = stored(maybe.groupBy("text_sha256").agg(F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size")), "text-groups")
-    together = maybe.join(groups, "text_sha256").select(
-        "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256")
+    groups = stored(maybe.groupBy("text_sha256").agg(F.max("doc_id").alias("keep_id"), F.max_by("row", _order(F.col("doc_id"))).alias("keep_row"),
+                                                     F.count(F.lit(1)).alias("group_size")), "text-groups")
+    together = maybe.join(groups, "text_sha256").select("doc_id", "keep_id", "group_size", (F.col("row") == F.col("keep_row")).alias("kept"), "text_sha256")
     return alone.unionByName(together)
 
 
 def drop_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents without those whose text another document with a larger id has; columns stay as they are."""
-    # Ids may be null or repeat, so a row is known by its id and text together.
-    own = max(documents.columns, key=len) + "_sha256"
-    gone = duplicate_groups(documents, id_col, text_col).filter(~F.col("kept")).select(F.col("doc_id").alias(f"{own}_id"), F.col("text_sha256").alias(f"{own}_gone"))
-    gone = stored(gone.distinct(), "duplicate-rows")
-    digest = F.arrow_udf(_digests, "string")
-    hashed = documents.withColumn(own, digest(F.col(text_col).cast("string")))
-    same = F.col(id_col).cast("long").eqNullSafe(F.col(f"{own}_id")) & (F.col(own) == F.col(f"{own}_gone"))
-    return hashed.join(gone, same, "left_anti").drop(own)
+    """One document of each group of equal texts, that with the largest id; columns stay as they are."""
+    digests = stored(text_digests(documents, id_col, text_col).select("text_sha256"), "text-digests")
+    shared = documents.sparkSession.sparkContext.broadcast(fill_filter(digests, digest_hashes, times=2))
+
+    def repeated(texts: pa.Array) -> pa.Array:
+        """The digests of texts that may be repeated, null for all others."""
+        found = _digests(texts)
+        return pc.if_else(pa.array(shared.value.holds(found)), found, pa.scalar(None, pa.string()))
+
+    digest = F.arrow_udf(repeated, "string")
+    probed = documents.select(F.struct(*documents.columns).alias("row"), digest(F.col(text_col).cast("string")).alias("digest"))
+    alone = probed.filter("digest is null").select("row.*")
+    largest = F.max_by("row", _order(F.col("row")[id_col].cast("long")))
+    return alone.unionByName(probed.filter("digest is not null").groupBy("digest").agg(largest.alias("row")).select("row.*"))
 
 
 def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,7 +13,6 @@ columns are ignored by ``identify`` and returned unchanged by ``keep_identified`
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -33,7 +32,10 @@ SAMPLE_PER_LANGUAGE = 600
 WINDOWS_EACH = 3
 EPOCHS = 12
 UNKNOWN = "und"
-_LETTER = re.compile(r"[^\W\d_]")
+
+
+def has_letter(text: str | None) -> bool:
+    return any(map(str.isalpha, text or ""))
 
 
 class ByteNetwork:
@@ -131,14 +133,15 @@ def train_language_network(labelled: DataFrame, text_col: str = "text", lang_col
                            per_language: int = SAMPLE_PER_LANGUAGE) -> ByteNetwork | None:
     """Learn from a bounded sample of ``labelled``: windows drawn from about ``per_language`` texts of each language."""
     usable = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).filter("lang is not null and text is not null")
-    counts = {r["lang"]: r["count"] for r in usable.groupBy("lang").count().collect()}
+    # Copies of a text count once and are drawn together; only one of them comes to the driver.
+    counts = {r["lang"]: r["count"] for r in usable.select("lang", F.xxhash64("text")).distinct().groupBy("lang").count().collect()}
     if not counts:
         return None
     rates = F.create_map(*(F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, per_language / n))))
     draw = F.pmod(F.xxhash64("text"), F.lit(1_000_003)) / 1_000_003
     place = [F.substring("text", (1 + F.pmod(F.xxhash64("text", F.lit(i)), F.greatest(F.length("text") - WINDOW, F.lit(1)))).cast("int"), F.lit(WINDOW)) for i in range(WINDOWS_EACH)]
-    rows = usable.filter(draw < F.element_at(rates, F.col("lang"))).select("lang", F.explode(F.array_distinct(F.array(*place))).alias("piece")).collect()
-    rows = sorted((r["lang"], r["piece"]) for r in rows if _LETTER.search(r["piece"]))
+    rows = usable.filter(draw < F.element_at(rates, F.col("lang"))).select("lang", F.explode(F.array_distinct(F.array(*place))).alias("piece")).distinct().collect()
+    rows = sorted((r["lang"], r["piece"]) for r in rows if has_letter(r["piece"]))
     if not rows:
         return None
     languages = sorted({r[0] for r in rows})
@@ -152,7 +155,7 @@ def train_language_network(labelled: DataFrame, text_col: str = "text", lang_col
 
 
 def _predict(network: ByteNetwork | None, column: pa.Array) -> tuple[list[str], np.ndarray]:
-    known = np.array([bool(t and _LETTER.search(t)) for t in column.to_pylist()], bool)
+    known = np.array([has_letter(t) for t in column.to_pylist()], bool)
     if network is None or not known.any():
         return [UNKNOWN] * len(column), np.zeros(len(column))
     windows, counts = byte_windows(*text_bytes(column))

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from kontora.llm.row_keys import with_row_keys
 from kontora.llm.stored import stored
 from kontora.sources.tables import read_table
 
@@ -53,56 +54,60 @@ def _same(left: Column, right: Column) -> Column:
     return left.eqNullSafe(right)
 
 
-def _repeats(documents: DataFrame, sizes: Column, id_col: str, source_col: str, weights: Sequence[float], epochs: float, seed: int) -> DataFrame:
-    """Documents with ``_size``, ``_source_size``, ``_target`` and ``_times``, how often the mix takes each."""
-    spark = documents.sparkSession
-    # The draw depends on the id and the seed alone, so that reruns agree.
-    draw = F.pmod(F.xxhash64(F.col(id_col), F.lit(seed)), F.lit(1 << 40))
-    drawn = documents.withColumns({"_size": sizes, "_draw": draw, "_cell": F.floor(draw / ((1 << 40) // CELLS)).cast("long")})
+def _repeats(rows: DataFrame, weights: Sequence[float], epochs: float, seed: int) -> DataFrame:
+    """Rows (key, source, size) and any others, with ``source_size``, ``target`` and ``times``, how often the mix takes each."""
+    spark = rows.sparkSession
+    # The draw depends on the key and the seed alone, so that reruns agree.
+    draw = F.pmod(F.xxhash64("key", F.lit(seed)), F.lit(1 << 40))
+    drawn = rows.withColumns({"draw": draw, "cell": F.floor(draw / ((1 << 40) // CELLS)).cast("long")})
     # One row for each source and cell: a hot source is summed where it is read.
-    cells = stored(drawn.groupBy(F.col(source_col).alias("_source"), "_cell").agg(F.sum("_size").alias("_words")), "mix-cells")
-    totals = cells.groupBy("_source").agg(F.sum("_words").alias("size")).orderBy(F.col("_source").asc_nulls_last()).collect()
+    cells = stored(drawn.groupBy("source", "cell").agg(F.sum("size").alias("words")), "mix-cells")
+    totals = cells.groupBy("source").agg(F.sum("words").alias("size")).orderBy(F.col("source").asc_nulls_last()).collect()
     targets = water_fill([r["size"] for r in totals], [weights[i % len(weights)] for i in range(len(totals))], epochs)
     plan = spark.createDataFrame(
-        [(r["_source"], r["size"], t, int(t // r["size"]) if r["size"] else 0, t - (t // r["size"]) * r["size"] if r["size"] else 0.0)
+        [(r["source"], r["size"], t, int(t // r["size"]) if r["size"] else 0, t - (t // r["size"]) * r["size"] if r["size"] else 0.0)
          for r, t in zip(totals, targets, strict=True)],
-        "_source string, _source_size long, _target double, _whole int, _rest double")
-    before = Window.partitionBy("_source").orderBy("_cell").rowsBetween(Window.unboundedPreceding, -1)
-    summed = cells.withColumn("_before", F.coalesce(F.sum("_words").over(before), F.lit(0)))
-    cut = (summed.join(plan, _same(summed["_source"], plan["_source"])).drop(plan["_source"])
-           .filter((F.col("_before") < F.col("_rest")) & (F.col("_before") + F.col("_words") >= F.col("_rest")))
-           .select(F.col("_source").alias("_s"), F.col("_cell").alias("_c"), (F.col("_rest") - F.col("_before")).alias("_need")))
+        "of string, source_size long, target double, whole int, rest double")
+    before = Window.partitionBy("source").orderBy("cell").rowsBetween(Window.unboundedPreceding, -1)
+    summed = cells.withColumn("before", F.coalesce(F.sum("words").over(before), F.lit(0)))
+    cut = (summed.join(plan, _same(F.col("source"), F.col("of")))
+           .filter((F.col("before") < F.col("rest")) & (F.col("before") + F.col("words") >= F.col("rest")))
+           .select(F.col("source").alias("s"), F.col("cell").alias("c"), (F.col("rest") - F.col("before")).alias("need")))
     # Documents of the one cell per source in which its target is met, in order of their draws.
-    order = Window.partitionBy("_s").orderBy("_draw", "_size").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    inside = (drawn.select(F.col(source_col).alias("_source"), "_cell", "_draw", "_size")
-              .join(F.broadcast(cut), _same(F.col("_source"), F.col("_s")) & (F.col("_cell") == F.col("_c")))
-              .withColumn("_sum", F.sum("_size").over(order)))
+    order = Window.partitionBy("s").orderBy("draw", "size").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    inside = (drawn.select("source", "cell", "draw", "size")
+              .join(F.broadcast(cut), _same(F.col("source"), F.col("s")) & (F.col("cell") == F.col("c")))
+              .withColumn("sum", F.sum("size").over(order)))
     # Taken up to the document that brings the sum nearest to the target.
-    edge = inside.filter(F.col("_sum") - F.col("_size") / 2 <= F.col("_need")).groupBy("_s").agg(F.max("_draw").alias("_last"))
-    cut = cut.join(edge.withColumnRenamed("_s", "_e"), _same(F.col("_s"), F.col("_e")), "left")
-    limits = plan.join(cut, _same(F.col("_source"), F.col("_s")), "left").select(
-        F.col("_source").alias("_of"), "_source_size", "_target", "_whole",
-        F.when(F.col("_c").isNull(), F.lit(-1)).otherwise(F.coalesce("_last", F.col("_c") * ((1 << 40) // CELLS) - 1)).cast("long").alias("_last"))
+    edge = inside.filter(F.col("sum") - F.col("size") / 2 <= F.col("need")).groupBy("s").agg(F.max("draw").alias("last"))
+    cut = cut.join(edge.withColumnRenamed("s", "e"), _same(F.col("s"), F.col("e")), "left")
+    limits = plan.join(cut, _same(F.col("of"), F.col("s")), "left").select(
+        "of", "source_size", "target", "whole",
+        F.when(F.col("c").isNull(), F.lit(-1)).otherwise(F.coalesce("last", F.col("c") * ((1 << 40) // CELLS) - 1)).cast("long").alias("last"))
     # One row per source: a bounded number, as the sources have been listed above.
     found = spark.createDataFrame(limits.collect(), limits.schema)
-    return (drawn.join(F.broadcast(found), _same(F.col(source_col), F.col("_of")))
-            .withColumn("_times", F.col("_whole") + (F.col("_draw") <= F.col("_last")).cast("int")))
+    return (drawn.join(F.broadcast(found), _same(F.col("source"), F.col("of")))
+            .withColumn("times", F.col("whole") + (F.col("draw") <= F.col("last")).cast("int")))
 
 
 def mix_report(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
                weights: Sequence[float] = WEIGHTS, epochs: float = EPOCHS, seed: int = 17) -> DataFrame:
     """Per document: ``doc_id``, ``size``, ``source_size``, ``target`` and ``taken``, the words that the mix takes of it."""
-    sized = stored(documents.select(F.col(id_col).alias("doc_id"), F.col(source_col).cast("string").alias("source"), word_count(F.col(text_col)).alias("size")), "document-sizes")
-    return _repeats(sized, F.col("size"), "doc_id", "source", weights, epochs, seed).select(
-        "doc_id", "size", F.col("_source_size").alias("source_size"), F.col("_target").alias("target"), (F.col("size") * F.col("_times")).alias("taken"))
+    keyed, key, _ = with_row_keys(documents, id_col, text_col)
+    sized = stored(keyed.select(F.col(key).alias("key"), F.col(id_col).alias("doc_id"), F.col(source_col).cast("string").alias("source"),
+                                word_count(F.col(text_col)).alias("size")), "document-sizes")
+    return _repeats(sized, weights, epochs, seed).select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("times")).alias("taken"))
 
 
 def mix(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
         weights: Sequence[float] = WEIGHTS, epochs: float = EPOCHS, seed: int = 17) -> DataFrame:
     """The mixed corpus: each document as often as the mix takes it, with its columns as they are."""
-    taken = _repeats(documents, word_count(F.col(text_col)), id_col, source_col, weights, epochs, seed)
-    again = F.explode(F.array_repeat(F.lit(0), F.col("_times")))
-    return taken.select(*(taken[c] for c in documents.columns), again.alias("_copy")).drop("_copy")
+    keyed, key, _ = with_row_keys(documents, id_col, text_col)
+    # The document travels as one column, so that its columns may have any names.
+    rows = keyed.select(F.struct(*documents.columns).alias("document"), F.col(key).alias("key"), F.col(source_col).cast("string").alias("source"),
+                        word_count(F.col(text_col)).alias("size"))
+    taken = _repeats(rows, weights, epochs, seed)
+    return taken.select("document", F.explode(F.array_repeat(F.lit(0), F.col("times")))).select("document.*")
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

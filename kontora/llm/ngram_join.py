@@ -32,6 +32,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kontora.llm.bloom import fill_filter, number_hashes
 from kontora.llm.components import connected_components
 from kontora.llm.row_keys import NO_ID, with_row_keys
 from kontora.llm.stored import stored
@@ -381,7 +382,12 @@ def keep_one_each(documents: DataFrame, similarity: Similarity = Similarity(), i
     keyed, key, _ = with_row_keys(documents, id_col, text_col)
     linked = _link_rows(keyed.select(F.col(key).alias("doc_id"), F.col(text_col).cast("string").alias("text")), similarity)
     gone = stored(linked.filter("component_id <> doc_id").select(F.col("doc_id").alias(f"{key}_gone")), "near-duplicates")
-    return keyed.join(gone, F.col(key) == F.col(f"{key}_gone"), "left_anti").drop(key)
+    # Most documents stay. A filter tells nearly all of them while they are read, so only the others are shuffled for the join.
+    shared = documents.sparkSession.sparkContext.broadcast(fill_filter(gone, number_hashes))
+    maybe = F.arrow_udf(lambda keys: pa.array(shared.value.holds(keys)), "boolean")
+    probed = keyed.withColumn(f"{key}_maybe", maybe(F.col(key)))
+    left = probed.filter(F.col(f"{key}_maybe")).join(gone, F.col(key) == F.col(f"{key}_gone"), "left_anti")
+    return probed.filter(~F.col(f"{key}_maybe")).unionByName(left).drop(key, f"{key}_maybe")
 
 
 def near_duplicate_components(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -48,6 +48,21 @@ def test_rows_with_null_or_repeated_ids_stay_apart(spark):
     assert kept == {(None, a): 1, (None, b): 1, (7, c): 1, (7, d): 1, (9, ""): 2}
 
 
+def test_a_row_delivered_twice_is_kept_once(spark):
+    rows = [(1, "a b", "x"), (1, "A b", "x"), (None, "c", "y"), (None, "c", "y"), (2, None, "z"), (3, "", "z")]
+    table = spark.createDataFrame(rows, "doc_id long, text string, digest string")
+    assert sorted((r.doc_id or 0, r.text.lower(), r.digest) for r in exact_dedup.drop_duplicates(table).collect()) == [(0, "c", "y"), (1, "a b", "x"), (3, "", "z")]
+    assert Counter((r.doc_id, r.keep_id, r.group_size, r.kept) for r in exact_dedup.duplicate_groups(table).collect()) == {
+        (1, 1, 2, True): 1, (1, 1, 2, False): 1, (None, None, 2, True): 1, (None, None, 2, False): 1, (2, 3, 2, False): 1, (3, 3, 2, True): 1}
+
+
+def test_texts_that_cannot_repeat_are_not_shuffled(documents):
+    plan = exact_dedup.drop_duplicates(documents)._jdf.queryExecution().sparkPlan().toString()
+    alone, repeated = plan.split("Union\n:- ")[1].split("\n+- ")
+    assert "Filter isnull(" in alone and "Aggregate" not in alone
+    assert "Filter isnotnull(" in repeated and "Aggregate" in repeated
+
+
 def test_near_copies_are_linked(documents):
     got = {r.doc_id: r.component_id for r in ngram_join.link_documents(documents).collect()}
     assert got == {1: 1, 2: 1, 3: 1, 4: 4, 5: 5, 6: 6, 7: 7, 8: 8, 9: 8, 10: 10}
@@ -88,6 +103,33 @@ def test_mix_repeats_whole_documents(documents):
     assert mixing.mix(documents).columns == documents.columns
 
 
+def test_mix_keeps_columns_of_any_name_and_their_values(spark):
+    names = ["_size", "_target", "_draw", "_cell", "size", "target", "times", "key", "of", "document"]
+    rows = [(i, "w " * (i % 7 + 1), "s", *(f"{i}-{n}" for n in names)) for i in range(60)]
+    mixed = mixing.mix(spark.createDataFrame(rows, ", ".join(["doc_id long", "text string", "source string", *(f"{n} string" for n in names)])))
+    assert mixed.columns == ["doc_id", "text", "source", *names]
+    assert {tuple(r) for r in mixed.collect()} <= set(rows)
+
+
+@pytest.mark.parametrize("name", [lambda i: i, lambda i: None, lambda i: i % 3])
+def test_words_taken_come_near_the_targets(spark, name):
+    rng = random.Random(9)
+    rows = [(name(i), sentence(i, rng.randrange(1, 30)), source) for i in range(900) for source in [rng.choice(["a", "b", "b", "b", "c", None])]]
+    taken, size = Counter(), Counter()
+    for _, text, source in rows:
+        size[source] += len(text.split())
+    for row in mixing.mix(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect():
+        taken[row.source] += len(row.text.split())
+    sources = sorted(size, key=lambda s: (s is None, s))
+    targets = mixing.water_fill([size[s] for s in sources], [5, 2, 1, 5], 3)
+    assert [taken[s] for s in sources] == [pytest.approx(t, abs=30) for t in targets]
+
+
+def test_only_letters_make_a_language():
+    assert not any(map(language_id.has_letter, [None, "", "½ 12", "Ⅷ ² _ -", "٣"]))
+    assert language_id.has_letter("12 é")
+
+
 def test_languages_are_told_on_unseen_text(spark):
     rng = random.Random(4)
     words = {"aa": ["tion", "the", "ing", "and"], "bb": ["ción", "los", "mente", "que"]}
