@@ -9,7 +9,7 @@ and string escapes are decoded.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 LOG_ENTRY_TYPE = "array<struct<level:string,code:string,msg:string>>"
@@ -20,14 +20,21 @@ def parsed_body(body: Column) -> Column:
 
     The parser tolerates trailing text after a value, so the body is parsed
     as the first of two array items. The second, its own length, is found
-    only where the object ends with the body.
+    only where the object ends with the body. JSON lets an object repeat a key; the last value counts.
     """
-    trimmed = F.regexp_replace(body, r"^\s+|\s+$", "")
-    shaped = trimmed.startswith("{") & trimmed.endswith("}")
-    pair = F.when(F.coalesce(shaped, F.lit(False)), F.try_parse_json(F.concat(F.lit("["), trimmed, F.lit(","), F.length(trimmed), F.lit("]"))))
-    # A one-element array binds the parsed pair, so that it is parsed once.
-    whole = F.transform(F.array(pair), lambda v: F.when(F.try_variant_get(v, "$[1]", "string") == F.length(trimmed).cast("string"), F.try_variant_get(v, "$[0]", "variant")))
-    return F.element_at(whole, 1)
+    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+    def pair(text: Column) -> Column:
+        shaped = text.startswith("{") & text.endswith("}")
+        both = F.concat(F.lit("["), text, F.lit(","), F.length(text), F.lit("]"))
+        return F.struct(F.length(text).cast("string").alias("length"), F.when(shaped, F.try_parse_json(both)).alias("pair"))
+
+    def whole(found: Column) -> Column:
+        return F.when(F.try_variant_get(found["pair"], "$[1]", "string") == found["length"], F.try_variant_get(found["pair"], "$[0]", "variant"))
+
+    # One-element arrays bind the trimmed text and the parsed pair, so that each is computed once.
+    trimmed = F.array(F.regexp_replace(body, r"^\s+|\s+$", ""))
+    return F.element_at(F.transform(F.transform(trimmed, pair), whole), 1)
 
 
 def status_fields(v: Column) -> dict[str, Column]:

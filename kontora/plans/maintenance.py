@@ -127,6 +127,7 @@ def state_account_history(spark: SparkSession, tables_dir: str, history_root: st
 HOT_CUTOFF = "2025-07-01 00:00:00"
 HOT_FROM = "2025-06"
 PERIOD_KEYS = ["periodenavn", "kostnadssted", "artskonto"]
+PERIOD_AGGREGATE_SCHEMA = "periodenavn string, kostnadssted string, artskonto string, total_nok decimal(28,2)"
 
 
 def build_period_aggregate(postings: DataFrame) -> DataFrame:
@@ -167,7 +168,8 @@ class HotColdTable:
         materialize_table(fresh.where(F.col("periodenavn") >= hot_from), self.hot_root)
 
     def read(self, hot_from: str) -> DataFrame:
-        cold = self.spark.read.parquet(self.cold_path(hot_from)).select(*PERIOD_KEYS, "total_nok")
+        # A new ledger has no closed period yet, so the schema can't come from the files.
+        cold = self.spark.read.schema(PERIOD_AGGREGATE_SCHEMA).parquet(self.cold_path(hot_from)).select(*PERIOD_KEYS, "total_nok")
         hot = read_current(self.spark, self.hot_root).select(*PERIOD_KEYS, "total_nok")
         return cold.unionByName(hot)
 

@@ -63,18 +63,19 @@ def build_current_plan(lines: DataFrame) -> DataFrame:
     The pick is a max over (loaded_at, linje_id), which is associative, so
     merging deliveries one at a time gives the same plan as merging all.
     """
-    typed = typed_lines(lines)
-    best = typed.groupBy(*NATURAL_KEY).agg(
+    return latest_lines(typed_lines(lines), NATURAL_KEY)
+
+
+def latest_lines(typed: DataFrame, key: list[str]) -> DataFrame:
+    """Of the typed lines with equal ``key`` (NULL equals NULL) the latest loaded, then the one with the greatest id."""
+    best = typed.groupBy(*key).agg(
         F.max_by(F.struct("belop_nok", "linje_id", "loaded_at"), F.struct("loaded_at", "linje_id")).alias("_w"))
-    return best.select(*NATURAL_KEY, "_w.belop_nok", "_w.linje_id", "_w.loaded_at")
+    return best.select(*key, "_w.belop_nok", "_w.linje_id", "_w.loaded_at")
 
 
 def merge_plan_delivery(current: DataFrame, delivery: DataFrame) -> DataFrame:
     """Merge one typed delivery into the current plan (latest line wins)."""
-    both = current.select(*UPSERT_COLUMNS).unionByName(delivery.select(*UPSERT_COLUMNS))
-    best = both.groupBy(*NATURAL_KEY).agg(
-        F.max_by(F.struct("belop_nok", "linje_id", "loaded_at"), F.struct("loaded_at", "linje_id")).alias("_w"))
-    return best.select(*NATURAL_KEY, "_w.belop_nok", "_w.linje_id", "_w.loaded_at")
+    return latest_lines(current.select(*UPSERT_COLUMNS).unionByName(delivery.select(*UPSERT_COLUMNS)), NATURAL_KEY)
 
 
 def plan_lines_upsert(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:

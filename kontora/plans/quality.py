@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kontora.functions.text import is_failing_status
+from kontora.plans.results_history import ResultsHistory
 from kontora.session import checkpoint_root, scratch_path
 from kontora.sources.export import materialize
 from kontora.sources.tables import JOB_RESPONSES, PLAN_LINES, POSTINGS, STATE_ACCOUNTS, TEST_RESULTS, read_table
@@ -95,11 +96,10 @@ def build_posting_data_tests(postings: DataFrame, state_accounts: DataFrame) ->
     return out.withColumn("status", F.when(F.col("failures") == 0, "pass").otherwise("fail"))
 
 
-def append_test_results(results: DataFrame, history_path: str, table_name: str) -> None:
-    """Append one run's check results to the test-result history."""
-    (results.select(F.current_timestamp().alias("run_at"), F.lit(table_name).alias("table_name"),
-                    "check", "failures", "status")
-     .write.mode("append").parquet(history_path))
+def as_results(checks: DataFrame, table_name: str) -> DataFrame:
+    """Checks named ``name:column`` as rows of the test-result history."""
+    parts = F.split("check", ":")
+    return checks.select(F.lit(table_name).alias("table_name"), parts[0].alias("check_name"), F.try_element_at(parts, F.lit(2)).alias("column_name"), "status", "failures")
 
 
 def posting_data_tests(spark: SparkSession, tables_dir: str, history_path: str | None = None) -> DataFrame:
@@ -108,7 +108,7 @@ def posting_data_tests(spark: SparkSession, tables_dir: str, history_path: str |
     results = build_posting_data_tests(read_table(spark, tables_dir, POSTINGS),
                                        read_table(spark, tables_dir, STATE_ACCOUNTS))
     stored = materialize(results, scratch_path(spark, "posting_data_tests_run"))
-    append_test_results(stored, history_path, POSTINGS)
+    ResultsHistory(spark, history_path, read_table(spark, tables_dir, TEST_RESULTS)).append(as_results(stored, POSTINGS), dt.datetime.now(dt.UTC).replace(tzinfo=None))
     return stored
 
 
@@ -214,5 +214,3 @@ def build_weekly_test_failures(results: DataFrame) -> DataFrame:
 def weekly_test_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Results and failing results per table and ISO week (Monday start)."""
     return build_weekly_test_failures(read_table(spark, tables_dir, TEST_RESULTS))
-
-

@@ -6,6 +6,9 @@ import datetime as dt
 import json
 from decimal import Decimal as D
 
+from pyspark.sql import functions as F
+
+from kontora.functions.jobs import parsed_body
 from kontora.functions.keys import surrogate_key
 from kontora.operators.joins import prune_unused_members, unused_members
 from kontora.plans.ledger import build_ledger_export
@@ -166,3 +169,10 @@ def test_posting_id_reuse_finds_changed_redeliveries(spark):
     df = spark.createDataFrame(rows, "posting_id bigint, _run_id string, netto_nok decimal(18,2)")
     got = [(r["posting_id"], r["variants"], r["runs"], r["distinct_amounts"]) for r in build_posting_id_reuse(df).collect()]
     assert got == [(2, 2, ["r1", "r2"], 2)]
+
+
+def test_an_object_that_repeats_a_key_is_valid_and_its_last_value_counts(spark):
+    bodies = ['{"status": "running", "status": "done"}', '{"status": "done"} x', '{"a": 1}{"status": "done"}', ' {"status": "done"}\n', "{", None]
+    df = spark.createDataFrame([(i, b) for i, b in enumerate(bodies)], "i int, body string")
+    read = df.select("i", F.try_variant_get(parsed_body(F.col("body")), "$.status", "string").alias("status")).orderBy("i")
+    assert [r.status for r in read.collect()] == ["done", None, None, "done", None, None]

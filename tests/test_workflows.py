@@ -1,24 +1,104 @@
-"""The daily workflow runs its steps in order and stops at a stale source."""
+"""The daily build publishes tables and exports only after its tests; what fails leaves the last good build in place."""
 
 from __future__ import annotations
 
-import datetime as dt
 import os
+import shutil
 
+import pytest
+from pyspark.sql import functions as F
+
+from kontora.plans import workflows
+from kontora.plans.dimensions import EXPORTS
+from kontora.plans.ledger import ledger_export_rows
+from kontora.plans.maintenance import stage_postings
+from kontora.plans.planning import plan_lines_upsert
 from kontora.plans.workflows import daily_accounts_build
+from kontora.sources.publish import read_manifest
+from kontora.sources.snapshots import SnapshotMoved, TableSet
+from kontora.sources.tables import PLAN_LINES, POSTINGS, read_table, table_path
+from kontora.sources.versions import read_current
+
+from .oracle import spark_rows
+
+
+def outcomes(df) -> dict[str, tuple]:
+    return {r["step"]: (r["rows"], r["status"]) for r in df.collect()}
+
+
+def published_files(spark, root: str) -> dict[str, list[str]]:
+    return {name: sorted(r["file"] for r in read_manifest(spark, f"{root}/exports/{name}/published").collect()) for name in (workflows.LEDGER_EXPORT, *EXPORTS)}
+
+
+@pytest.fixture()
+def odd_tables(spark, sf_small, scratch):
+    """A copy of the tables whose postings have a row without an id, made up so that a data test fails."""
+    folder = f"{scratch}/tables"
+    shutil.copytree(sf_small, folder, ignore=shutil.ignore_patterns(f"{POSTINGS}.parquet"))
+    postings = read_table(spark, sf_small, POSTINGS)
+    bad = postings.limit(1).withColumn("er_bilagsposteringer", F.lit(7)).withColumn("posting_id", F.lit(-5).cast("long"))
+    postings.unionByName(bad).write.parquet(table_path(folder, POSTINGS))
+    return folder
+
+
+def test_build_matches_its_single_jobs_and_repeats(spark, sf_small, scratch):
+    root = f"{scratch}/daily"
+    first = outcomes(daily_accounts_build(spark, sf_small, root))
+    lines = read_table(spark, sf_small, PLAN_LINES)
+    assert {status for _, status in first.values()} == {"done"} and len(first) == 12
+    assert first["build_postings"][0] == stage_postings(spark, sf_small).count()
+    assert first["build_plan"][0] == plan_lines_upsert(spark, sf_small).count()
+    assert first["load_budget"][0] + first["load_forecast"][0] <= lines.count()
+    assert first["ledger_period_export"][0] == ledger_export_rows(spark, sf_small).count()
+    assert outcomes(daily_accounts_build(spark, sf_small, root)) == first
+    tables = TableSet(spark, f"{root}/tables")
+    assert tables.current().number == 2
+    assert spark_rows(tables.read_from(tables.current(), "plan")) == spark_rows(plan_lines_upsert(spark, sf_small))
+
+
+def test_failed_tests_leave_tables_and_exports_as_they_were(spark, sf_small, odd_tables, scratch):
+    root = f"{scratch}/daily"
+    daily_accounts_build(spark, sf_small, root)
+    tables = TableSet(spark, f"{root}/tables")
+    before, files = tables.current(), published_files(spark, root)
+    got = outcomes(daily_accounts_build(spark, odd_tables, root))
+    assert got["data_tests"] == (None, "failed") and got["build_postings"][1] == "done"
+    assert {got[name] for name in files} == {(None, "skipped")}
+    assert tables.current() == before and published_files(spark, root) == files
+    # The failure is in the history and in the report all the same.
+    report = read_current(spark, f"{root}/test_report").where("table_name = 'fak_kontanthovedbok' and check_name = 'accepted_values'")
+    assert report.where("column_name = 'er_bilagsposteringer' and latest_status = 'fail'").count() == 1
+
+
+def test_one_failing_export_does_not_stop_the_others(spark, sf_small, scratch, monkeypatch):
+    whole = workflows.run_dimension_export
+
+    def failing(session, tables_dir, name, target):
+        if name == "dim_tasks_export":
+            raise OSError("made up for the test")
+        return whole(session, tables_dir, name, target)
+
+    monkeypatch.setattr(workflows, "run_dimension_export", failing)
+    got = outcomes(daily_accounts_build(spark, sf_small, f"{scratch}/daily"))
+    assert [name for name, (_, status) in got.items() if status != "done"] == ["dim_tasks_export"]
 
 
-def test_daily_build_runs_every_step(spark, sf_small, scratch):
-    gate = (("fak_kontanthovedbok", "loaded_at"),)
-    newest = spark.read.parquet(os.path.join(sf_small, "fak_kontanthovedbok.parquet")).agg({"loaded_at": "max"}).first()[0]
-    out = {r["step"]: (r["status"], r["rows"]) for r in daily_accounts_build(
-        spark, sf_small, os.path.join(scratch, "daily"), as_of=newest + dt.timedelta(hours=1), gate_sources=gate).collect()}
-    assert out["freshness"][0] == "pass"
-    assert out["stage_postings"][0] == "published" and out["stage_postings"][1] > 0
-    assert out["ledger_period_export"][1] > 0
-    assert all(out[n][0] == "published" for n in ["dim_accounts_export", "dim_state_accounts_export"])
+def test_a_missing_source_skips_everything_after_it(spark, sf_small, scratch):
+    folder = f"{scratch}/tables"
+    shutil.copytree(sf_small, folder, ignore=shutil.ignore_patterns(f"{PLAN_LINES}.parquet"))
+    got = outcomes(daily_accounts_build(spark, folder, f"{scratch}/daily"))
+    assert got.pop("load_budget") == got.pop("load_forecast") == (None, "failed")
+    assert set(got.values()) == {(None, "skipped")}
 
 
-def test_daily_build_is_blocked_by_stale_sources(spark, sf_small, scratch):
-    out = daily_accounts_build(spark, sf_small, os.path.join(scratch, "late"), as_of=dt.datetime(2030, 1, 1)).collect()
-    assert [(r["step"], r["status"]) for r in out] == [("freshness", "blocked")]
+def test_a_snapshot_is_refused_if_another_run_moved_it(spark, scratch):
+    tables = TableSet(spark, os.path.join(scratch, "set"))
+    base = tables.current()
+    one, two = (tables.write("t", spark.range(n)) for n in (1, 2))
+    assert tables.publish(base, {"t": one, "u": one}).number == 1
+    with pytest.raises(SnapshotMoved):
+        tables.publish(base, {"t": two})
+    assert tables.current().versions == {"t": one, "u": one}
+    latest = tables.publish(tables.current(), {"t": two})
+    assert latest.versions == {"t": two, "u": one} and tables.read_from(latest, "t").count() == 2
+    assert tables.read_from(latest, "v") is None and len(os.listdir(f"{scratch}/set/snapshots")) <= 4
