@@ -3,11 +3,17 @@
 Assignments to names such as ``password``, access keys and long hexadecimal
 strings count by their form. Any other token of 20 or more characters is tested:
 its encoding is inferred from its characters, then chi-squared uniformity over
-that alphabet, runs above and below its middle and serial correlation must all
-agree with random characters. How unlikely ordinary text would give the token is
-bounded by a likelihood ratio, which falls with its length, and a Benjamini-
-Hochberg threshold for each class of lengths over all tokens of the corpus
-keeps the expected share of false alarms below ``FALSE_DISCOVERIES``.
+that alphabet, runs above and below its middle and serial correlation are
+compared with what random characters give. Two Benjamini-Hochberg controls, each by class
+of lengths over all tokens of the corpus, decide:
+
+- The battery gives the probability that random characters deviate as much as the token. Tokens
+  that deviate significantly are ordinary text; less than ``FALSE_DISMISSALS`` of those set
+  aside are expected to be random.
+- How unlikely ordinary text would give the token is bounded by a likelihood ratio, which falls with
+  its length. Of the tokens reported, less than ``FALSE_DISCOVERIES`` are expected to be ordinary.
+
+The work grows in proportion to the length of a token.
 
 Only built-in SQL functions run. Defined results: null text counts as empty and has no
 spans; repeated rows each give a row; columns other than id and text are ignored.
@@ -16,10 +22,10 @@ spans; repeated rows each give a row; columns other than id and text are ignored
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from kontora.llm.spans import all_matches, characters, joined_spans, match_spans
 from kontora.llm.stored import stored
@@ -42,9 +48,10 @@ ENCODINGS = {
 }
 #: How often ordinary text has one character of each class; all characters together make 1.
 TEXT_CHARACTERS = {"[etaoinshr]": 0.07, "[bcdfgjklmpquvwxyz]": 0.017, "[A-Z]": 0.0012, "[0-9]": 0.0025, "[+/]": 0.004}
-#: A test of randomness fails beyond this many standard deviations.
-MOST_DEVIATION = 3.5
 FALSE_DISCOVERIES = 0.01
+FALSE_DISMISSALS = 0.001
+#: Deviations from randomness are counted in tenths of a standard deviation up to this one.
+MOST_DEVIATION = 100
 #: Strengths of evidence (-10 log10 of the bound) are counted in whole steps up to this one.
 MOST_STRENGTH = 600
 FOUND = "array<struct<start:bigint,rank:int,end:bigint,kind:string>>"
@@ -69,8 +76,7 @@ def _tested(spans: Column) -> Column:
 
     def measured(t: Column) -> Column:
         token, n, size = t["token"], t["n"], t["size"]
-        # each character adds the number of its equals: the sum of the squared counts
-        squares = _sum(characters(token, lambda c: n - F.length(F.replace(token, c, F.lit("")))))
+        squares = _sum(characters(t["alphabet"], lambda c: F.pow(n - F.length(F.replace(token, c, F.lit(""))), F.lit(2.0))))
         values = characters(token, lambda c: (F.instr(t["alphabet"], c) - 1).cast("double"))
         ratio = -n * F.ln(size)
         for form, share in TEXT_CHARACTERS.items():
@@ -94,11 +100,34 @@ def _tested(spans: Column) -> Column:
         serial = F.sqrt(n) * _sum(F.zip_with(pairs, nexts, lambda a, b: (a - mean) * (b - mean))) / F.greatest(variance, F.lit(1e-9))
         return F.struct(m["start"].alias("start"), m["end"].alias("end"), F.floor(F.log2(n)).cast("int").alias("length_class"),
                         F.greatest(F.lit(0), F.least(F.lit(MOST_STRENGTH), F.floor(m["ratio"] * (10 / math.log(10))))).cast("int").alias("strength"),
-                        F.greatest(F.abs(uniform), F.abs(order), F.abs(serial)).alias("deviation"))
+                        F.least(F.lit(MOST_DEVIATION), F.floor(10 * F.greatest(F.abs(uniform), F.abs(order), F.abs(serial)))).cast("int").alias("deviation"))
 
     return F.transform(F.transform(F.transform(spans, plain), measured), judged)
 
 
+def _thresholds(tokens: DataFrame, measure: str, probability: Callable[[int], float], share: float) -> dict[int, int]:
+    """For each class of lengths the least value of ``measure`` that is significant, by Benjamini and Hochberg; classes without any are left out.
+
+    The tokens are counted by value first, which leaves a bounded number of rows.
+    """
+    counts: dict[int, dict[int, int]] = {}
+    for row in tokens.groupBy("length_class", F.col(measure).alias("value")).agg(F.count(F.lit(1)).alias("n")).collect():
+        counts.setdefault(row["length_class"], {})[row["value"]] = row["n"]
+    found = {}
+    for length, by_value in counts.items():
+        rank, every = 0, sum(by_value.values())
+        for value in sorted(by_value, reverse=True):
+            rank += by_value[value]
+            if probability(value) <= share * rank / every:
+                found[length] = value
+    return found
+
+
+def _limit(thresholds: dict[int, int], token: Column, otherwise: int) -> Column:
+    pairs = F.create_map(*(F.lit(x) for pair in (thresholds or {-1: 0}).items() for x in pair))
+    return F.coalesce(F.try_element_at(pairs, token["length_class"]), F.lit(otherwise))
+
+
 def find_secrets(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per document: ``doc_id`` and ``findings``, an array of (start, rank, end, kind) by start."""
     rows = documents.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
@@ -114,14 +143,11 @@ def find_secrets(documents: DataFrame, id_col: str = "doc_id", text_col: str = "
     tested = F.when(F.size("random") > 0, _tested(F.col("random")))
     scanned = stored(placed.select("doc_id", known.cast(FOUND).alias("known"), tested.alias("tokens")), "scanned-tokens")
 
-    # Benjamini-Hochberg for each class of lengths, on counts by strength: a bounded number of rows.
-    tokens = scanned.select(F.explode("tokens").alias("t")).groupBy("t.length_class", "t.strength").agg(F.count(F.lit(1)).alias("n"))
-    stronger = Window.partitionBy("length_class").orderBy(F.desc("strength"))
-    ranked = tokens.select("length_class", "strength", F.sum("n").over(stronger).alias("rank"), F.sum("n").over(Window.partitionBy("length_class")).alias("all"))
-    passing = ranked.filter(F.pow(F.lit(10.0), -F.col("strength") / 10) <= FALSE_DISCOVERIES * F.col("rank") / F.col("all"))
-    least = {r["length_class"]: r["least"] for r in passing.groupBy("length_class").agg(F.min("strength").alias("least")).collect()}
-    limits = F.create_map(*(F.lit(x) for pair in (least or {-1: 0}).items() for x in pair))
-    secret = F.filter("tokens", lambda t: (t["deviation"] <= MOST_DEVIATION) & (t["strength"] >= F.coalesce(F.try_element_at(limits, t["length_class"]), F.lit(MOST_STRENGTH + 1))))
+    tokens = scanned.select(F.explode("tokens").alias("t")).select("t.*")
+    # Under ordinary text a strength of s has a probability of at most 10 ** (-s / 10); under random characters one of three tests deviates by d / 10 with this one.
+    least_strength = _thresholds(tokens, "strength", lambda s: 10 ** (-s / 10), FALSE_DISCOVERIES)
+    least_deviation = _thresholds(tokens, "deviation", lambda d: min(1.0, 3 * math.erfc(d / 10 / math.sqrt(2))), FALSE_DISMISSALS)
+    secret = F.filter("tokens", lambda t: (t["deviation"] < _limit(least_deviation, t, MOST_DEVIATION + 1)) & (t["strength"] >= _limit(least_strength, t, MOST_STRENGTH + 1)))
     return scanned.select("doc_id", F.array_sort(F.concat("known", F.coalesce(finding("random", secret).cast(FOUND), F.array().cast(FOUND)))).alias("findings"))
 
 

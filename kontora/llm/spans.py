@@ -11,19 +11,30 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 #: Sums are built in stretches of so many elements, so that long arrays stay cheap.
-STRETCH = 256
+STRETCH = 64
+
+
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of ``value``, which is computed once however often ``use`` names it."""
+    return F.element_at(F.transform(F.array(value), use), 1)
 
 
 def _total(values: Column) -> Column:
     return F.aggregate(values, F.lit(0).cast("long"), lambda a, x: a + x)
 
 
-def _sums_before(values: Column) -> Column:
-    """For each element the sum of all elements before it."""
-    stretches = F.transform(F.sequence(F.lit(0), F.ceil(F.size(values) / STRETCH).cast("int") - 1),
-                            lambda s: _total(F.slice(values, s * STRETCH + 1, F.lit(STRETCH))))
-    return F.transform(values, lambda _, i: _total(F.slice(stretches, F.lit(1), F.floor(i / STRETCH).cast("int")))
-                       + _total(F.slice(values, F.floor(i / STRETCH).cast("int") * STRETCH + 1, i % STRETCH)))
+def _sums_before(values: Column, levels: int = 3) -> Column:
+    """For each element of a named array the sum of all elements before it: that of whole stretches before its own, and of its own up to it."""
+    if not levels:
+        return F.transform(values, lambda _, i: _total(F.slice(values, F.lit(1), i)))
+    last = F.ceil(F.size(values) / STRETCH).cast("int") - 1
+    stretches = F.transform(F.sequence(F.lit(0), F.greatest(last, F.lit(0))), lambda s: _total(F.slice(values, s * STRETCH + 1, F.lit(STRETCH))))
+
+    def each(before: Column) -> Column:
+        return F.transform(values, lambda _, i: F.element_at(before, F.floor(i / STRETCH).cast("int") + 1)
+                           + _total(F.slice(values, F.floor(i / STRETCH).cast("int") * STRETCH + 1, i % STRETCH)))
+
+    return bound(bound(stretches, lambda s: _sums_before(s, levels - 1)), each)
 
 
 def match_spans(text: Column, pattern: str, matches: Column) -> Column:
@@ -32,7 +43,7 @@ def match_spans(text: Column, pattern: str, matches: Column) -> Column:
     lengths = F.transform(matches, lambda m: F.length(m).cast("long"))
     # what precedes match i: gaps 0 to i and matches 0 to i - 1
     steps = F.zip_with(F.slice(gaps, F.lit(1), F.size(matches)), F.concat(F.array(F.lit(0).cast("long")), F.slice(lengths, F.lit(1), F.size(matches) - 1)), lambda g, m: g + m)
-    starts = F.zip_with(_sums_before(steps), steps, lambda before, own: before + own)
+    starts = bound(steps, lambda own: F.zip_with(_sums_before(own), own, lambda before, step: before + step))
     placed = F.zip_with(matches, starts, lambda m, s: F.struct(m.alias("value"), s.alias("start"), (s + F.length(m)).alias("end")))
     return F.when(F.size(matches) > 0, placed).otherwise(F.array().cast("array<struct<value:string,start:bigint,end:bigint>>"))
 
@@ -47,7 +58,7 @@ def digits_of(value: Column) -> Column:
 
 def characters(value: Column, convert: Callable[[Column], Column] = lambda c: c) -> Column:
     """The characters of a text that isn't empty, each passed through ``convert``."""
-    return F.transform(F.sequence(F.lit(1), F.length(value)), lambda i: convert(F.substring(value, i, F.lit(1))))
+    return F.transform(F.split(value, ""), convert)
 
 
 def joined_spans(spans: Column) -> Column:

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import random
+import re
+import time
 from collections import Counter
 from itertools import pairwise
 from math import log10
@@ -158,6 +160,29 @@ def test_random_tokens_are_secrets_and_words_are_not(spark):
     assert got == {1: [("random", 2, 42)], 2: [], 3: [], 4: [("assign", 0, 24)]}
 
 
+def test_known_secrets_and_places_equal_brute_force(spark):
+    rng = random.Random(12)
+    parts = ["token = ", "PASSWORD:", "api_key='", "é", " ", "AKIA", "abcdef0123456789", "Z9" * 8, "x-y_z.", "=", "\n", "deadbeef" * 3, "passwd"]
+    texts = ["".join(rng.choices(parts, k=rng.randrange(1, 400))) for _ in range(80)]
+    got = {r.doc_id: [(f.kind, f.start, f.end) for f in r.findings if f.kind != "random"] for r in secret_scan.find_secrets(
+        spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assign = re.compile(r"(?i:password|passwd|secret|token|api_?key)[\"']? *[:=] *[\"']?([A-Za-z0-9+/_.=-]+)")
+    for i, text in enumerate(texts):
+        want = [("assign", m.start(), m.end()) for m in assign.finditer(text) if len(m[1]) >= 12]
+        want += [("access", m.start(), m.end()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 18]
+        want += [("hex", m.start(), m.end()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 16]
+        assert got[i] == sorted(want, key=lambda f: (f[1], secret_scan.KNOWN.index(f[0])))
+
+
+def test_a_token_of_a_million_characters_is_scanned_in_seconds(spark):
+    rng = random.Random(5)
+    text = "".join(rng.choices("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/", k=1_000_000))
+    begin = time.monotonic()
+    found = secret_scan.find_secrets(spark.createDataFrame([(1, text)], "doc_id long, text string")).collect()[0].findings
+    assert ("random", 0, 1_000_000) in [(f.kind, f.start, f.end) for f in found]
+    assert time.monotonic() - begin < 60
+
+
 def test_chats_read_back_whatever_they_hold(spark):
     hard = "\\1turn </turn>\n<turn user>\n\\0 > \\"
     rows = [(1, 0, "user", hard), (1, 1, "assistant", hard), (2, 0, "assistant", None), (3, 0, None, "a>\nb")]
