@@ -27,10 +27,11 @@ class SnapshotMoved(RuntimeError):
 
 @dataclass(frozen=True)
 class Snapshot:
-    """The version of each table; number 0 is the empty set before the first build."""
+    """The version of each table, and whatever builds note about them; number 0 is the empty set before the first build."""
 
     number: int = 0
     versions: dict[str, str] = field(default_factory=dict)
+    notes: dict[str, str] = field(default_factory=dict)
 
 
 class TableSet:
@@ -55,7 +56,7 @@ class TableSet:
     def snapshot(self, number: int) -> Snapshot:
         """The snapshot of this number."""
         text = self.spark.read.text(f"{self.root}/snapshots/{number:012d}.json", wholetext=True).first()[0]
-        return Snapshot(number, json.loads(text))
+        return Snapshot(number, **json.loads(text))
 
     def write(self, table: str, df: DataFrame, partition_by: list[str] | None = None) -> str:
         """Store ``df`` as a new version of ``table`` that no snapshot names yet; returns the version."""
@@ -68,17 +69,17 @@ class TableSet:
         """The table as the snapshot has it, or None if it has none."""
         return self.read(table, snapshot.versions[table]) if table in snapshot.versions else None
 
-    def publish(self, base: Snapshot, versions: dict[str, str]) -> Snapshot:
-        """The snapshot after ``base``: its versions with ``versions`` in their place.
+    def publish(self, base: Snapshot, versions: dict[str, str], notes: dict[str, str] | None = None) -> Snapshot:
+        """The snapshot after ``base``: its versions and notes with these in their place.
 
         Raises ``SnapshotMoved`` if ``base`` is no longer the latest.
         """
-        following = Snapshot(base.number + 1, {**base.versions, **versions})
+        following = Snapshot(base.number + 1, {**base.versions, **versions}, {**base.notes, **(notes or {})})
         place = self._path("snapshots", f"{following.number:012d}.json")
         draft = self._path("snapshots", f".{following.number:012d}-{uuid.uuid4().hex[:12]}")
         out = self._files.create(draft, False)
         try:
-            out.write(bytearray(json.dumps(following.versions, sort_keys=True), "utf-8"))
+            out.write(bytearray(json.dumps({"versions": following.versions, "notes": following.notes}, sort_keys=True), "utf-8"))
         finally:
             out.close()
         if self._files.exists(place) or not self._files.rename(draft, place):
