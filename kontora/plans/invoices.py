@@ -65,7 +65,9 @@ def landed_invoice_lines(spark: SparkSession, root: str) -> tuple[DataFrame, Dat
         return None
     # Version ids sort by time. One row per load run joins the lines.
     latest = loads.groupBy(F.col("_run_id").alias("_run")).agg(F.max("version").alias("_version"))
-    stored = spark.read.parquet(f"{root}/versions/*").withColumn("_from", F.element_at(F.split(F.col("_metadata.file_path"), "/"), -2))
+    # Only loads that still count for some run are read; there are no more of them than runs.
+    names = [r[0] for r in latest.select("_version").distinct().collect()] or ["*"]
+    stored = spark.read.parquet(*(f"{root}/versions/{name}" for name in names)).withColumn("_from", F.element_at(F.split(F.col("_metadata.file_path"), "/"), -2))
     current = stored.join(latest, F.col("_run_id").eqNullSafe(F.col("_run")) & (F.col("_from") == F.col("_version")), "left_semi")
     return current.where("reason is null").select(*RECORD_COLUMNS), current.where("reason is not null").select(*QUARANTINE_COLUMNS)
 

@@ -10,9 +10,8 @@ from pyspark.sql.types import StructType
 from kontora.operators.aggregates import latest_per_key, money_sum
 from kontora.plans.planning import build_current_plan
 from kontora.sources.versions import materialize_table, read_current
-from kontora.streaming.common import (
-    BATCH_COLUMN, read_batches, read_deliveries, run, use_disk_backed_state, with_trigger, write_batch,
-)
+from kontora.streaming.common import BATCH_COLUMN, read_deliveries, run, use_disk_backed_state, with_trigger
+from kontora.streaming.merged import MergedBatches
 
 
 def start_postings_ingest(spark: SparkSession, deliveries: str, postings_schema: StructType, staged: str,
@@ -53,13 +52,13 @@ def start_budget_consumption(spark: SparkSession, deliveries: str, postings_sche
 
     The stream deduplicates postings and keeps a running sum per cost
     centre in state (update mode emits only changed centres); each batch
-    records the changed totals under its batch id and writes a new version
+    records the changed totals, merged in tiers, and writes a new version
     of the consumption table.
     """
     use_disk_backed_state(spark)
     year = version.rsplit("_", 1)[-1]
     budget = build_budget(plan_lines, version)
-    changes = f"{target}/actuals"
+    changes = MergedBatches(spark, f"{target}/actuals", latest_actuals)
     stream = (read_deliveries(spark, deliveries, postings_schema, max_files_per_trigger)
               .where((F.col("er_bilagsposteringer") == 1) & F.col("periodenavn").startswith(f"{year}-"))
               .select("posting_id", "kostnadssted", "netto_nok")
@@ -67,18 +66,16 @@ def start_budget_consumption(spark: SparkSession, deliveries: str, postings_sche
               .groupBy("kostnadssted").agg(money_sum("netto_nok").alias("actual_nok")))
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, changes, batch_id)
-        actuals = latest_actuals(spark, changes, batch.schema)
-        materialize_table(build_consumption(budget, actuals), f"{target}/consumption")
+        changes.add(batch.withColumn(BATCH_COLUMN, F.lit(batch_id)), batch_id)
+        materialize_table(build_consumption(budget, changes.read(batch_id)), f"{target}/consumption")
 
     writer = stream.writeStream.outputMode("update").foreachBatch(each).option("checkpointLocation", checkpoint)
     return run(with_trigger(writer, trigger).start(), wait)
 
 
-def latest_actuals(spark: SparkSession, changes: str, schema: StructType) -> DataFrame:
-    """The latest running total per cost centre recorded by the stream."""
-    recorded = read_batches(spark, changes, schema)
-    return latest_per_key(recorded, ["kostnadssted"], [BATCH_COLUMN]).drop(BATCH_COLUMN)
+def latest_actuals(recorded: DataFrame) -> DataFrame:
+    """Of the recorded running totals of each cost centre the one of the latest batch."""
+    return latest_per_key(recorded, ["kostnadssted"], [BATCH_COLUMN])
 
 
 def build_consumption(budget: DataFrame, actuals: DataFrame) -> DataFrame:
