@@ -24,6 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kontora.llm.batches import in_small_batches
 from kontora.llm.bloom import digest_hashes, fill_filter
 from kontora.llm.row_keys import NO_ID
 from kontora.llm.stored import stored
@@ -41,7 +42,7 @@ def text_digests(documents: DataFrame, id_col: str = "doc_id", text_col: str = "
         for batch in batches:
             yield pa.RecordBatch.from_arrays([batch.column(0), _digests(batch.column(1))], ["doc_id", "text_sha256"])
 
-    rows = documents.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
+    rows = in_small_batches(documents).select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     return rows.mapInArrow(digest, "doc_id long, text_sha256 string")
 
 

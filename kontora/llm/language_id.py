@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kontora.llm.batches import in_small_batches
 from kontora.llm.words import slices, text_bytes
 from kontora.sources.tables import read_table
 
@@ -179,7 +180,7 @@ def identify(documents: DataFrame, network: ByteNetwork | None, id_col: str = "d
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("held_out"), pa.array(languages, pa.string()), pa.array(scores)],
                                                  ["doc_id", "held_out", "lang_pred", "score"])
 
-    rows = documents.select(F.col(id_col).alias("doc_id"), held_out(id_col).alias("held_out"), F.col(text_col).cast("string").alias("text"))
+    rows = in_small_batches(documents).select(F.col(id_col).alias("doc_id"), held_out(id_col).alias("held_out"), F.col(text_col).cast("string").alias("text"))
     return rows.mapInArrow(predict, f"doc_id {documents.schema[id_col].dataType.simpleString()}, held_out boolean, lang_pred string, score double")
 
 
@@ -192,7 +193,7 @@ def keep_identified(documents: DataFrame, network: ByteNetwork | None, text_col:
             for part in slices(batch, text_col):
                 yield part.filter(pa.array([x != UNKNOWN for x in _predict(shared.value, part.column(text_col))[0]], pa.bool_()))
 
-    return documents.mapInArrow(keep, documents.schema)
+    return in_small_batches(documents).mapInArrow(keep, documents.schema)
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:

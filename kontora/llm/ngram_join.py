@@ -32,6 +32,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kontora.llm.batches import in_small_batches
 from kontora.llm.bloom import fill_filter, number_hashes
 from kontora.llm.components import connected_components
 from kontora.llm.row_keys import NO_ID, with_row_keys
@@ -379,7 +380,7 @@ def _result(tree: CountTree) -> pa.RecordBatch:
 
 def keep_one_each(documents: DataFrame, similarity: Similarity = Similarity(), id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents with one, that with the least id, of each group of linked ones; columns stay as they are."""
-    keyed, key, _ = with_row_keys(documents, id_col, text_col)
+    keyed, key, _ = with_row_keys(in_small_batches(documents), id_col, text_col)
     linked = _link_rows(keyed.select(F.col(key).alias("doc_id"), F.col(text_col).cast("string").alias("text")), similarity)
     gone = stored(linked.filter("component_id <> doc_id").select(F.col("doc_id").alias(f"{key}_gone")), "near-duplicates")
     # Most documents stay. A filter tells nearly all of them while they are read, so only the others are shuffled for the join.
