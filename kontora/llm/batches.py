@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 MOST_BYTES = 4 << 20
 
 
@@ -13,7 +12,5 @@ def in_small_batches(texts: DataFrame) -> DataFrame:
 
     Without a bound in bytes a batch holds ten thousand texts, however long they are.
     """
-    conf = texts.sparkSession.conf
-    if not 0 < int(conf.get(SETTING, "0")) <= MOST_BYTES:
-        conf.set(SETTING, str(MOST_BYTES))
+    texts.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(MOST_BYTES))
     return texts
