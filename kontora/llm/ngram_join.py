@@ -44,7 +44,7 @@ from kontora.sources.tables import read_table
 COORDINATES = 32
 PAGE = 64
 #: Shingles that a task gathers before it passes them on.
-GATHERED = 3_000_000
+GATHERED = 1_500_000
 #: Shingles in so many documents or more are all equally common; the number fits the six bits above ``_RANK``.
 COMMON = 63
 _RANK = np.uint64(58)
