@@ -45,6 +45,8 @@ COORDINATES = 32
 PAGE = 64
 #: Shingles that a task gathers before it passes them on.
 GATHERED = 1_500_000
+#: Bytes of text that a task splits into shingles at once; it needs about 40 times as much memory for them.
+TEXT_AT_ONCE = 1 << 19
 #: Shingles in so many documents or more are all equally common; the number fits the six bits above ``_RANK``.
 COMMON = 63
 _RANK = np.uint64(58)
@@ -149,7 +151,7 @@ def _meet(documents: DataFrame, similarity: Similarity, buckets: int) -> DataFra
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         gathered, ids, held = [], [], 0
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", TEXT_AT_ONCE):
                 sets, names = similarity.sets(part.column("text")), part.column("doc_id").to_numpy()
                 marks = b"".join(hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets)
                 yield _rows("document", [(int(names[0] % buckets), names, np.array([len(s) for s in sets], np.int64), marks)])
@@ -355,7 +357,7 @@ def _link_rows(rows: DataFrame, similarity: Similarity) -> DataFrame:
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tree, current = CountTree(similarity), None
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", TEXT_AT_ONCE):
                 for group, name, own in zip(part.column("component").to_pylist(), part.column("doc_id").to_pylist(), similarity.sets(part.column("text")), strict=True):
                     if group != current:
                         if current is not None:
