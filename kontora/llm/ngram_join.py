@@ -44,7 +44,7 @@ from kontora.sources.tables import read_table
 COORDINATES = 32
 PAGE = 64
 #: Shingles that a task gathers before it passes them on.
-GATHERED = 1_500_000
+GATHERED = 1_000_000
 #: Bytes of text that a task splits into shingles at once; it needs about 40 times as much memory for them.
 TEXT_AT_ONCE = 1 << 19
 #: Shingles in so many documents or more are all equally common; the number fits the six bits above ``_RANK``.
