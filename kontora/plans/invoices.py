@@ -79,16 +79,25 @@ def invoice_extract_ingest(spark: SparkSession, tables_dir: str, root: str | Non
     return landed_invoice_lines(spark, root)[0]
 
 
+def latest_records(records: DataFrame, keys: dict[str, tuple[str, ...]], columns: list[str]) -> DataFrame:
+    """The latest delivery of each record of the sources in ``keys``: ``kilde`` and ``columns``.
+
+    ``keys`` names the fields that identify a record; lines without one of them are left
+    out. On equal load times the greatest delivery id counts.
+    """
+    # An array of each source's identifying fields; other sources and missing fields give NULL.
+    key = F.coalesce(*[F.when((F.col("kilde") == source) & F.concat(*fields).isNotNull(), F.array(*fields)) for source, fields in keys.items()])
+    return (records.select("kilde", key.alias("_key"), F.struct("loaded_at", "leveranse_id").alias("_at"), F.struct(*columns).alias("_r"))
+            .where("_key is not null").groupBy("kilde", "_key").agg(F.max_by("_r", "_at").alias("_r")).select("kilde", "_r.*"))
+
+
 def build_purchase_order_balance(records: DataFrame) -> DataFrame:
     """Per purchase order what was ordered, what was invoiced and what remains.
 
     Of several deliveries of a record the latest counts, then the greatest
     delivery id, so a corrected invoice moves to its new order and amount.
     """
-    # An array of each source's identifying fields; other sources and missing fields give NULL.
-    key = F.coalesce(*[F.when((F.col("kilde") == source) & F.concat(*fields).isNotNull(), F.array(*fields)) for source, fields in RECORD_KEYS.items()])
-    last = (records.select("kilde", key.alias("_key"), F.struct("loaded_at", "leveranse_id").alias("_at"), F.struct("ordrenr", "leverandor", "belop_nok").alias("_r"))
-            .where("_key is not null").groupBy("kilde", "_key").agg(F.max_by("_r", "_at").alias("_r")).select("kilde", "_r.*").where("ordrenr is not null"))
+    last = latest_records(records, RECORD_KEYS, ["ordrenr", "leverandor", "belop_nok"]).where("ordrenr is not null")
 
     def of(source: str, column: str) -> Column:
         return F.when(F.col("kilde") == source, F.col(column))
@@ -100,6 +109,11 @@ def build_purchase_order_balance(records: DataFrame) -> DataFrame:
     return sums.withColumn("remaining_nok", (F.col("ordered_nok") - F.col("invoiced_nok")).cast("decimal(29,2)"))
 
 
+def readable_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The delivered lines that can be read, typed."""
+    return typed_invoice_lines(read_table(spark, tables_dir, INVOICE_LINES)).where("reason is null").select(*RECORD_COLUMNS)
+
+
 def purchase_order_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ordered, invoiced and remaining amounts of every purchase order in the delivered extracts."""
-    return build_purchase_order_balance(typed_invoice_lines(read_table(spark, tables_dir, INVOICE_LINES)).where("reason is null"))
+    return build_purchase_order_balance(readable_records(spark, tables_dir))

@@ -44,6 +44,14 @@ class TestsFailed(RuntimeError):
     __test__ = False
 
 
+class StepFailed(RuntimeError):
+    """A step that fails with a count worth reporting."""
+
+    def __init__(self, message: str, rows: int):
+        super().__init__(message)
+        self.rows = rows
+
+
 class Steps:
     """The outcome of each step: its rows and 'done', 'failed' or 'skipped'."""
 
@@ -57,9 +65,9 @@ class Steps:
             return
         try:
             self.outcomes[name] = (work(), "done")
-        except Exception:  # later steps depend on the outcome, not on the error
+        except Exception as error:  # later steps depend on the outcome, not on the error
             log.exception("step %s failed", name)
-            self.outcomes[name] = (None, "failed")
+            self.outcomes[name] = (error.rows if isinstance(error, StepFailed) else None, "failed")
 
     def rows(self) -> list[tuple]:
         return [(name, *outcome) for name, outcome in self.outcomes.items()]
