@@ -46,12 +46,41 @@ class TableSet:
     def _path(self, *parts: str):
         return self._hadoop.Path("/".join((self.root, *parts)))
 
+    def names(self, *folder: str) -> list[str]:
+        """The names of what lies in a folder below the root; none if it doesn't exist."""
+        path = self._path(*folder)
+        return [f.getPath().getName() for f in self._files.listStatus(path)] if self._files.exists(path) else []
+
+    def size(self, *parts: str) -> int:
+        """The bytes below a path."""
+        return self._files.getContentSummary(self._path(*parts)).getLength()
+
+    def put(self, *parts: str) -> None:
+        """Create an empty file."""
+        self._files.create(self._path(*parts), False).close()
+
+    def remove(self, *parts: str) -> None:
+        """Remove a file or folder; for callers that have written it themselves."""
+        self._files.delete(self._path(*parts), True)
+
+    def numbers(self) -> list[int]:
+        """The numbers of all snapshots, ascending."""
+        return sorted(int(n.removesuffix(".json")) for n in self.names("snapshots") if n.endswith(".json") and not n.startswith("."))
+
+    def hide(self, number: int) -> None:
+        """Take a snapshot off the list, without removing anything."""
+        self._files.rename(self._path("snapshots", f"{number:012d}.json"), self._path("snapshots", f".hidden-{number:012d}"))
+
+    def unhide(self, number: int) -> None:
+        self._files.rename(self._path("snapshots", f".hidden-{number:012d}"), self._path("snapshots", f"{number:012d}.json"))
+
+    def remove_hidden(self, number: int) -> None:
+        self.remove("snapshots", f".hidden-{number:012d}")
+
     def current(self) -> Snapshot:
         """The latest snapshot."""
-        folder = self._path("snapshots")
-        names = [f.getPath().getName() for f in self._files.listStatus(folder)] if self._files.exists(folder) else []
-        numbers = [int(n.removesuffix(".json")) for n in names if n.endswith(".json") and not n.startswith(".")]
-        return self.snapshot(max(numbers)) if numbers else Snapshot()
+        numbers = self.numbers()
+        return self.snapshot(numbers[-1]) if numbers else Snapshot()
 
     def snapshot(self, number: int) -> Snapshot:
         """The snapshot of this number."""
