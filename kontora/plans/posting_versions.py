@@ -13,22 +13,31 @@ from kontora.session import scratch_path
 from kontora.sources.kept_versions import KeptVersions
 from kontora.sources.tables import POSTINGS, read_table
 
+MONTH = "_loaded_month"
 SUMMARY_SCHEMA = "version int, month string, postings bigint, total_nok decimal(28,2)"
 
 
-def refresh_months(postings: DataFrame) -> list[str]:
+def stored_by_month(postings: DataFrame, path: str) -> DataFrame:
+    """The postings with the calendar month in which they were loaded, stored in a folder per month.
+
+    A refresh then reads its own month instead of the whole table.
+    """
+    dated = postings.where("loaded_at is not null").withColumn(MONTH, F.date_format("loaded_at", "yyyy-MM"))
+    dated.write.partitionBy(MONTH).parquet(path)
+    return postings.sparkSession.read.schema(dated.schema).parquet(path)
+
+
+def refresh_months(by_month: DataFrame) -> list[str]:
     """The calendar months in which postings were loaded, in order."""
-    return sorted(r[0] for r in postings.where("loaded_at is not null").select(F.date_format("loaded_at", "yyyy-MM")).distinct().collect())
+    return sorted(r[0] for r in by_month.select(MONTH).distinct().collect())
 
 
-def loaded_in(postings: DataFrame, month: str) -> DataFrame:
+def loaded_in(by_month: DataFrame, month: str) -> DataFrame:
     """The distinct postings loaded in a month; only these are read.
 
     Copies of a posting share its load time, so no other month has them.
     """
-    start = F.to_timestamp_ntz(F.lit(f"{month}-01 00:00:00"))
-    end = F.lit(f"{month}-01").cast("date") + F.expr("interval 1 month")
-    return distinct_rows(postings.where((F.col("loaded_at") >= start) & (F.col("loaded_at") < end.cast("timestamp_ntz"))))
+    return distinct_rows(by_month.where(F.col(MONTH) == month).drop(MONTH))
 
 
 def summarize_versions(table: KeptVersions) -> DataFrame:
@@ -45,7 +54,7 @@ def stored_versions_upkeep(spark: SparkSession, tables_dir: str, root: str | Non
 
     Returns the versions that are left.
     """
-    postings = read_table(spark, tables_dir, POSTINGS)
+    postings = stored_by_month(read_table(spark, tables_dir, POSTINGS), scratch_path(spark, "postings_by_month"))
     table = KeptVersions(spark, root or scratch_path(spark, "posting_versions"))
     with ExitStack() as readers:
         for month in refresh_months(postings):
